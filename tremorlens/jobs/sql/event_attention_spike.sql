@@ -1,0 +1,60 @@
+-- Spike mart stated directly: latest revision, 72-hour windows, a plain
+-- range join with the raw pageviews, then baseline and response phases.
+WITH ranked AS (
+    SELECT *,
+           row_number() OVER (
+               PARTITION BY event_id
+               ORDER BY updated_time DESC NULLS LAST, ingest_time DESC, raw_payload DESC
+           ) AS rn
+    FROM quake_events_raw
+),
+windows AS (
+    SELECT event_id, event_time, magnitude, depth_km,
+           event_time - INTERVAL 72 HOUR AS window_start,
+           event_time + INTERVAL 72 HOUR AS window_end
+    FROM ranked
+    WHERE rn = 1 AND event_time IS NOT NULL
+),
+hourly AS (
+    SELECT w.event_id, p.hour_ts,
+           date_sub('hour', w.event_time, p.hour_ts) AS off,
+           sum(p.views)::BIGINT AS v
+    FROM windows w
+    JOIN pageview_pulls p ON p.hour_ts BETWEEN w.window_start AND w.window_end
+    WHERE p.agent = 'user'
+    GROUP BY 1, 2, 3
+),
+base AS (
+    SELECT event_id, avg(v) AS m, stddev_samp(v) AS sd, sum(v)::BIGINT AS tot, count(*) AS n
+    FROM hourly WHERE off < 0 GROUP BY 1
+),
+resp AS (
+    SELECT h.event_id,
+           sum(h.v)::BIGINT AS tot,
+           max(h.v) AS peak,
+           min(h.off) AS first_off,
+           count(*) AS n,
+           sum(CASE WHEN h.v > b.m THEN h.v - b.m ELSE 0 END)::DOUBLE AS area,
+           count(*) FILTER (WHERE h.v >= b.m + 3 * b.sd) AS above
+    FROM hourly h JOIN base b USING (event_id)
+    WHERE h.off >= 0
+    GROUP BY 1
+)
+SELECT w.event_id, w.event_time, w.magnitude, w.depth_km,
+       b.m AS baseline_avg_views_per_hour,
+       b.sd AS baseline_stddev_views_per_hour,
+       b.tot AS baseline_total_views,
+       r.tot AS post_event_total_views,
+       r.peak AS peak_hourly_views,
+       r.first_off AS peak_hours_from_event,
+       r.peak / nullif(b.m, 0) AS peak_to_baseline_ratio,
+       b.m + 3 * b.sd AS spike_threshold,
+       r.above AS hours_above_threshold,
+       r.area AS spike_area_above_baseline,
+       r.peak >= b.m + 3 * b.sd AS spike_detected,
+       b.n AS baseline_hours_observed,
+       r.n AS response_hours_observed,
+       (b.n >= 48 AND r.n >= 48) AS data_completeness_flag
+FROM windows w
+JOIN base b USING (event_id)
+JOIN resp r USING (event_id)
