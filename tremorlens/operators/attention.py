@@ -42,10 +42,22 @@ MART_COLUMNS = [
     "data_completeness_flag",
 ]
 
-V = F.col("total_views")
-OFFSET = F.col("hours_from_event")
-IS_BASELINE = OFFSET < 0
-IS_RESPONSE = OFFSET >= 0
+
+
+def _v() -> F.Column:
+    return F.col("total_views")
+
+
+def _offset() -> F.Column:
+    return F.col("hours_from_event")
+
+
+def _is_baseline() -> F.Column:
+    return _offset() < 0
+
+
+def _is_response() -> F.Column:
+    return _offset() >= 0
 
 
 def agent_filter(pulls: DataFrame, agent: str = "user") -> DataFrame:
@@ -79,18 +91,18 @@ def hourly_attention_from_aligned(aligned: DataFrame, agent: str = "user") -> Da
 
 def phase_split(hourly: DataFrame) -> DataFrame:
     """Label each event-hour 'baseline' (offset < 0) or 'response'."""
-    return hourly.withColumn("phase", F.when(IS_BASELINE, F.lit("baseline")).otherwise(F.lit("response")))
+    return hourly.withColumn("phase", F.when(_is_baseline(), F.lit("baseline")).otherwise(F.lit("response")))
 
 
 def baseline_stats(hourly: DataFrame) -> DataFrame:
     """Mean, sample deviation, total and observed hours of each baseline phase."""
     return (
-        hourly.filter(IS_BASELINE)
+        hourly.filter(_is_baseline())
         .groupBy("event_id")
         .agg(
-            F.avg(V).alias("baseline_avg_views_per_hour"),
-            F.stddev_samp(V).alias("baseline_stddev_views_per_hour"),
-            F.sum(V).alias("baseline_total_views"),
+            F.avg(_v()).alias("baseline_avg_views_per_hour"),
+            F.stddev_samp(_v()).alias("baseline_stddev_views_per_hour"),
+            F.sum(_v()).alias("baseline_total_views"),
             F.count(F.lit(1)).alias("baseline_hours_observed"),
         )
     )
@@ -103,12 +115,12 @@ def response_stats(hourly: DataFrame) -> DataFrame:
     offset of the peak; see ``true_peak_hour`` for the latter.
     """
     return (
-        hourly.filter(IS_RESPONSE)
+        hourly.filter(_is_response())
         .groupBy("event_id")
         .agg(
-            F.sum(V).alias("post_event_total_views"),
-            F.max(V).alias("peak_hourly_views"),
-            F.min(OFFSET).alias("peak_hours_from_event"),
+            F.sum(_v()).alias("post_event_total_views"),
+            F.max(_v()).alias("peak_hourly_views"),
+            F.min(_offset()).alias("peak_hours_from_event"),
             F.count(F.lit(1)).alias("response_hours_observed"),
         )
     )
@@ -130,7 +142,7 @@ def spike_threshold(baseline: DataFrame, k: float = 3.0) -> DataFrame:
 
 def baseline_attach(hourly: DataFrame, baseline: DataFrame) -> DataFrame:
     """Each response hour with its event's baseline mean and deviation."""
-    return hourly.filter(IS_RESPONSE).join(
+    return hourly.filter(_is_response()).join(
         baseline.select("event_id", "baseline_avg_views_per_hour", "baseline_stddev_views_per_hour"),
         on="event_id",
         how="inner",
@@ -148,7 +160,7 @@ def spike_area(hourly: DataFrame, baseline: DataFrame) -> DataFrame:
     """Sum of (v - mean) over response hours with v above the baseline mean."""
     attached = baseline_attach(hourly, baseline)
     mean = F.col("baseline_avg_views_per_hour")
-    excess = F.when(V > mean, V - mean).otherwise(F.lit(0.0))
+    excess = F.when(_v() > mean, _v() - mean).otherwise(F.lit(0.0))
     return attached.groupBy("event_id").agg(F.sum(excess).alias("spike_area_above_baseline"))
 
 
@@ -158,7 +170,7 @@ def hours_above_threshold(hourly: DataFrame, baseline: DataFrame, k: float = 3.0
     thr = threshold_expr(F.col("baseline_avg_views_per_hour"), F.col("baseline_stddev_views_per_hour"), k)
     return attached.groupBy("event_id").agg(
         F.max(thr).alias("spike_threshold"),
-        F.count_if(V >= thr).alias("hours_above_threshold"),
+        F.count_if(_v() >= thr).alias("hours_above_threshold"),
     )
 
 
@@ -201,9 +213,9 @@ def true_peak_hour(hourly: DataFrame) -> DataFrame:
     Chosen with ``max_by`` in one aggregation: largest total first, then the
     earliest hour (the negated epoch breaks ties toward earlier hours).
     """
-    ranked = hourly.filter(IS_RESPONSE & V.isNotNull())
-    order = F.struct(V, -F.unix_micros(F.col("hour_ts")))
-    best = ranked.groupBy("event_id").agg(F.max_by(F.struct(OFFSET, V), order).alias("_b"))
+    ranked = hourly.filter(_is_response() & _v().isNotNull())
+    order = F.struct(_v(), -F.unix_micros(F.col("hour_ts")))
+    best = ranked.groupBy("event_id").agg(F.max_by(F.struct(_offset(), _v()), order).alias("_b"))
     return best.select(
         "event_id",
         F.col("_b.hours_from_event").alias("true_peak_hours_from_event"),
@@ -220,8 +232,8 @@ def phase_metrics(hourly: DataFrame, keys: list[str], k: float = 3.0) -> DataFra
     area above the mean and the hours above the threshold.
     """
     by_group = Window.partitionBy(*keys)
-    with_base = hourly.withColumn("_mean", F.avg(F.when(IS_BASELINE, V)).over(by_group)).withColumn(
-        "_sd", F.stddev_samp(F.when(IS_BASELINE, V)).over(by_group)
+    with_base = hourly.withColumn("_mean", F.avg(F.when(_is_baseline(), _v())).over(by_group)).withColumn(
+        "_sd", F.stddev_samp(F.when(_is_baseline(), _v())).over(by_group)
     )
     mean = F.col("_mean")
     thr = threshold_expr(mean, F.col("_sd"), k)
@@ -230,14 +242,14 @@ def phase_metrics(hourly: DataFrame, keys: list[str], k: float = 3.0) -> DataFra
         .agg(
             F.max("_mean").alias("baseline_avg_views_per_hour"),
             F.max("_sd").alias("baseline_stddev_views_per_hour"),
-            F.sum(F.when(IS_BASELINE, V)).alias("baseline_total_views"),
-            F.count_if(IS_BASELINE).alias("baseline_hours_observed"),
-            F.sum(F.when(IS_RESPONSE, V)).alias("post_event_total_views"),
-            F.max(F.when(IS_RESPONSE, V)).alias("peak_hourly_views"),
-            F.min(F.when(IS_RESPONSE, OFFSET)).alias("peak_hours_from_event"),
-            F.count_if(IS_RESPONSE).alias("response_hours_observed"),
-            F.sum(F.when(IS_RESPONSE & (V > mean), V - mean).otherwise(F.lit(0.0))).alias("spike_area_above_baseline"),
-            F.count_if(IS_RESPONSE & (V >= thr)).alias("hours_above_threshold"),
+            F.sum(F.when(_is_baseline(), _v())).alias("baseline_total_views"),
+            F.count_if(_is_baseline()).alias("baseline_hours_observed"),
+            F.sum(F.when(_is_response(), _v())).alias("post_event_total_views"),
+            F.max(F.when(_is_response(), _v())).alias("peak_hourly_views"),
+            F.min(F.when(_is_response(), _offset())).alias("peak_hours_from_event"),
+            F.count_if(_is_response()).alias("response_hours_observed"),
+            F.sum(F.when(_is_response() & (_v() > mean), _v() - mean).otherwise(F.lit(0.0))).alias("spike_area_above_baseline"),
+            F.count_if(_is_response() & (_v() >= thr)).alias("hours_above_threshold"),
         )
         .filter((F.col("baseline_hours_observed") > 0) & (F.col("response_hours_observed") > 0))
     )
