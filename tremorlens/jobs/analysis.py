@@ -55,3 +55,26 @@ def approx_hourly_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_dump_titles(spark: SparkSession, root: str, min_share: float = 0.001) -> DataFrame:
     """Titles holding at least 0.1% of all landed dump views."""
     return approx.heavy_hitters(_parsed(spark, root), min_share)
+
+
+def spike_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Spike predictions for every labelled quake, from a model fitted on four fifths of them."""
+    from tremorlens.operators import learning
+
+    features = learning.classifier_features(spike_mart(spark, root), common.latest(spark, root))
+    return learning.train_and_score(features)
+
+
+def hourly_views_forecast(spark: SparkSession, root: str, horizon: int = 72) -> DataFrame:
+    """Next 72 hours of each watched article's user views, as the no-quake baseline."""
+    from tremorlens.operators import forecast
+    from tremorlens.operators.series import series_dedup
+    from tremorlens.sources.landed import read_table
+
+    pulls = common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"])
+    watched = read_table(spark, root, "watchlist", ["project", "article"]).distinct()
+    rows = pulls.join(watched, ["project", "article"], "left_semi")
+    deduped = series_dedup(rows).filter((F.col("agent") == "user") & (F.col("access") == "all-access"))
+    series = deduped.groupBy("project", "article", "hour_ts").agg(F.sum("views").alias("views"))
+    history = forecast.quake_free_history(series, common.windows(spark, root))
+    return forecast.seasonal_forecast(history, horizon)

@@ -150,3 +150,32 @@ def partitioned_raw_write(spark: SparkSession, root: str, ingested_at=None) -> D
     return store.write_snapshot(rows, "raw", "raw_pageviews", partition_by=["date"], sort_within=["project", "article"]).select(
         *dumps.RAW_PAGEVIEW_COLUMNS
     )
+
+
+def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Create, load, reset, drop and re-create the raw pageviews table.
+
+    Each step is applied to a table in a new store and reported with whether
+    the table exists afterwards and how many rows it holds; the loads parse
+    every landed dump line.
+    """
+    store = common.new_store(spark, "table_lifecycle")
+    layer, name = "raw", "raw_pageviews"
+    schema = "project string, article string, views bigint, date date, hour bigint, ingested_at timestamp"
+    rows = dump_loads.with_ingested_at(dumps.prefix_filter(_parsed(spark, root)).drop("file_name"), dump_loads.utc_now())
+    steps = [
+        ("create_if_absent", lambda: store.create_if_absent(layer, name, schema)),
+        ("append", lambda: store.append(rows, layer, name, ["date"], ["project", "article"])),
+        ("create_if_absent", lambda: store.create_if_absent(layer, name, schema)),
+        ("reset", lambda: store.reset(layer, name)),
+        ("append", lambda: store.append(rows, layer, name, ["date"], ["project", "article"])),
+        ("drop", lambda: store.drop(layer, name)),
+        ("create_if_absent", lambda: store.create_if_absent(layer, name, schema)),
+    ]
+    report = []
+    for i, (action, run) in enumerate(steps, start=1):
+        run()
+        table = store.read(layer, name)
+        count = table.count() if table is not None else None
+        report.append((i, action, f"{layer}.{name}", table is not None, count))
+    return spark.createDataFrame(report, "step int, action string, table_name string, table_exists boolean, row_count bigint")

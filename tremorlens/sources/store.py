@@ -65,10 +65,14 @@ class TableStore:
         return sorted(out)
 
     def current_path(self, layer: str, name: str) -> str | None:
+        """Folder of the newest committed snapshot; None when absent or dropped."""
         versions = self._versions(layer, name)
         if not versions:
             return None
-        return f"{self.path(layer, name)}/v{versions[-1]:06d}"
+        path = f"{self.path(layer, name)}/v{versions[-1]:06d}"
+        if path_exists(self.spark, f"{path}/_DROPPED"):
+            return None
+        return path
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         """The newest committed snapshot, or None when the table is absent."""
@@ -98,7 +102,7 @@ class TableStore:
         merged = delta if current is None else keyed_upsert(current, delta, key)
         return self.write_snapshot(merged, layer, name)
 
-    # Append-only tables -------------------------------------------------------
+    # Append-only tables and lifecycle -------------------------------------
 
     def append(
         self,
@@ -108,27 +112,61 @@ class TableStore:
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
     ) -> None:
-        _write(df, f"{self.path(layer, name)}/data", "append", partition_by, sort_within)
+        """Append rows to the current snapshot, keeping duplicates.
+
+        An absent (or dropped) table gets its first snapshot from these rows.
+        Spark's job commit makes the appended files visible together.
+        """
+        current = self.current_path(layer, name)
+        if current is None:
+            self.write_snapshot(df, layer, name, partition_by, sort_within)
+            return
+        _write(df, current, "append", partition_by, sort_within)
 
     def read_appended(self, layer: str, name: str) -> DataFrame | None:
-        target = f"{self.path(layer, name)}/data"
-        if not path_exists(self.spark, target):
-            return None
-        return self.spark.read.parquet(target)
+        return self.read(layer, name)
+
+    def create_if_absent(self, layer: str, name: str, schema: str) -> DataFrame:
+        """Create an empty table with ``schema`` unless one exists; return the table."""
+        current = self.read(layer, name)
+        if current is not None:
+            return current
+        return self.write_snapshot(self.spark.createDataFrame([], schema), layer, name)
+
+    def reset(self, layer: str, name: str, schema: str | None = None) -> DataFrame:
+        """Make the table empty (a new, empty snapshot with the same schema)."""
+        current = self.read(layer, name)
+        use = schema or (current.schema if current is not None else None)
+        if use is None:
+            raise ValueError(f"{layer}.{name} does not exist and no schema was given")
+        return self.write_snapshot(self.spark.createDataFrame([], use), layer, name)
 
     def drop(self, layer: str, name: str) -> None:
-        """Remove a table this store created."""
-        fs, p, _ = _hadoop_fs(self.spark, self.path(layer, name))
-        if fs.exists(p):
-            fs.delete(p, True)
+        """Mark the table absent.  Earlier snapshots stay on disk untouched.
+
+        The drop is recorded as a new, empty snapshot carrying a ``_DROPPED``
+        marker; readers treat a dropped current snapshot as no table.
+        """
+        current = self.current_path(layer, name)
+        if current is None:
+            return
+        versions = self._versions(layer, name)
+        target = f"{self.path(layer, name)}/v{versions[-1] + 1:06d}"
+        write_marker(self.spark, f"{target}/_DROPPED")
+        write_marker(self.spark, f"{target}/_SUCCESS")
+
+    def exists(self, layer: str, name: str) -> bool:
+        return self.current_path(layer, name) is not None
 
 
 def _write(df: DataFrame, target: str, mode: str, partition_by, sort_within) -> None:
     out = df
     if partition_by:
-        # Rows of one partition value end up in few files, sorted by the
-        # clustering columns so Parquet min/max statistics prune well.
-        out = out.repartition(*partition_by)
+        # Rows are sorted by the clustering columns inside each partition
+        # folder, so Parquet min/max statistics prune well.
+        # Range partitioning on (partition, cluster) columns splits a heavy
+        # partition value across several tasks instead of one.
+        out = out.repartitionByRange(*partition_by, *(sort_within or []))
         out = out.sortWithinPartitions(*partition_by, *(sort_within or []))
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
