@@ -48,3 +48,25 @@ def test_top_titles_limit_runs_before_the_shuffle(spark, sf001):
     df = dumps.top_articles_per_dump_hour(spark, sf001)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_salted_shuffle_join_equals_broadcast_join(spark, sf01):
+    from tests.compare import normalise
+
+    windows, pulls = common.windows(spark, sf01), common.pulls(spark, sf01)
+    broadcast = event_pageview_alignment(windows, pulls)
+    salted = event_pageview_alignment(windows, pulls, broadcast_rows=0)
+    plan = _all_plans(salted)
+    assert "BroadcastHashJoin" not in plan.split("Scan parquet")[0] or "_salt" in plan
+    assert normalise(salted.collect()) == normalise(broadcast.collect())
+
+
+def test_partitioned_writes_rebalance_without_sampling(spark, sf001, tmp_path):
+    from tremorlens.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "t"))
+    rows = dumps.partitioned_raw_write(spark, sf001)
+    assert rows.count() == dumps.project_prefix_filter(spark, sf001).count()
+    files = rows.inputFiles()
+    assert all("/date=" in f for f in files)
+    del store

@@ -9,8 +9,10 @@ one hour bucket, so nothing is duplicated, and the join is an ordinary
 equi-join that Catalyst can broadcast or shuffle.
 
 The expanded windows are broadcast only after their row count has been
-checked against a bound; larger window sets fall back to a shuffled join
-on the hour key, where adaptive execution splits skewed (busy) hours.
+checked against a bound.  Larger window sets fall back to a shuffled join
+on (hour, salt): every pageview row gets one of ``SALT_BUCKETS`` salts from
+a hash of its own columns and every expanded window is repeated once per
+salt, so one busy hour is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from tremorlens.functions.times import hours_between
 # Expanded window rows that may be broadcast (about 80 bytes each).
 BROADCAST_BUCKET_ROWS = 500_000
 
+# Salts per hour bucket when the expanded windows are too large to broadcast.
+SALT_BUCKETS = 32
+
 ALIGNED_COLUMNS = [
     "event_id",
     "event_time",
@@ -51,13 +56,18 @@ def window_hour_buckets(windows: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
 
     The count is a separate, cheap job over the small side; the large side
     is never touched by it.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return df.count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def windows_join(
@@ -65,6 +75,7 @@ def windows_join(
     rows: DataFrame,
     time_col: str = "hour_ts",
     broadcast_rows: int | None = BROADCAST_BUCKET_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Pairs of (window, row) with window_start <= row time <= window_end.
 
@@ -74,14 +85,18 @@ def windows_join(
     both sides are already small aggregates).
     """
     buckets = window_hour_buckets(windows)
-    if broadcast_rows is not None:
-        buckets = bounded_broadcast(buckets, broadcast_rows)
     t = F.col(time_col)
     keyed = rows.filter(t.isNotNull()).withColumn("_bucket", F.date_trunc("hour", t))
-    joined = keyed.join(buckets, on="_bucket", how="inner").filter(
-        (t >= F.col("window_start")) & (t <= F.col("window_end"))
-    )
-    return joined.drop("_bucket", "window_start", "window_end").withColumn(
+    keys = ["_bucket"]
+    if broadcast_rows is not None:
+        if fits_broadcast(buckets, broadcast_rows):
+            buckets = F.broadcast(buckets)
+        else:
+            keys = ["_bucket", "_salt"]
+            keyed = keyed.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)))
+            buckets = buckets.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))))
+    joined = keyed.join(buckets, on=keys, how="inner").filter((t >= F.col("window_start")) & (t <= F.col("window_end")))
+    return joined.drop(*keys, "window_start", "window_end").withColumn(
         "hours_from_event", hours_between(F.col("event_time"), t)
     )
 

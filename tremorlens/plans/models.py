@@ -71,10 +71,10 @@ def build_aligned_table(store: TableStore, aligned: DataFrame) -> DataFrame:
     return read_aligned(store)
 
 
-def append_aligned(store: TableStore, stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Stored aligned rows plus new rows, written as the next snapshot."""
-    combined = stored.select(*ALIGNED_COLUMNS).unionByName(new_rows.select(*ALIGNED_COLUMNS))
-    return build_aligned_table(store, combined)
+def append_aligned(store: TableStore, new_rows: DataFrame) -> DataFrame:
+    """Append new aligned rows to the stored table (new files in its day folders)."""
+    store.append(_aligned_layout(new_rows.select(*ALIGNED_COLUMNS)), *ALIGNED, partition_by=["hour_date"], sort_within=["event_id"])
+    return read_aligned(store)
 
 
 def read_aligned(store: TableStore) -> DataFrame | None:
@@ -148,7 +148,7 @@ def incremental_interval_append(store: TableStore, windows: DataFrame, pulls: Da
     if target is None or mark is None:
         return build_aligned_table(store, event_pageview_alignment(windows, pulls))
     new_rows = event_pageview_alignment(windows, high_water_filter(pulls, mark))
-    return append_aligned(store, target, new_rows)
+    return append_aligned(store, new_rows)
 
 
 def incremental_spike_mart(store: TableStore, windows: DataFrame, aligned: DataFrame, k: float = 3.0, min_hours: int = 48) -> DataFrame:

@@ -162,11 +162,11 @@ class TableStore:
 def _write(df: DataFrame, target: str, mode: str, partition_by, sort_within) -> None:
     out = df
     if partition_by:
-        # Rows are sorted by the clustering columns inside each partition
-        # folder, so Parquet min/max statistics prune well.
-        # Range partitioning on (partition, cluster) columns splits a heavy
-        # partition value across several tasks instead of one.
-        out = out.repartitionByRange(*partition_by, *(sort_within or []))
+        # Rebalance on the partition columns: rows of one folder land in few
+        # tasks (few files per folder), while adaptive execution splits a
+        # heavy folder across several tasks and merges small ones.  Unlike
+        # range partitioning it needs no sampling pass over the input.
+        out = out.hint("rebalance", *partition_by)
         out = out.sortWithinPartitions(*partition_by, *(sort_within or []))
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
