@@ -61,7 +61,7 @@ def dump_file_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct dump name seen in lines or manifests, validated and parsed."""
     from_lines = _lines(spark, root).select("file_name")
     from_manifests = _manifests(spark, root).select(F.explode("files").alias("file_name"))
-    names = from_lines.unionByName(from_manifests).distinct()
+    names = from_lines.unionByName(from_manifests).filter(F.col("file_name").isNotNull()).distinct()
     return dumps.file_calendar(names)
 
 

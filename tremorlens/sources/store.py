@@ -187,14 +187,6 @@ def keyed_upsert(target: DataFrame, delta: DataFrame, key: list[str]) -> DataFra
     return kept.unionByName(delta.select(*target.columns))
 
 
-def not_in_keys(df: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
-    return df.join(keys.select(*key).distinct(), on=key, how="left_anti")
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
 def max_value(df: DataFrame | None, column: str):
     """Greatest value of ``column`` (a single scalar), None for absent/empty."""
     if df is None:
