@@ -241,3 +241,37 @@ def test_request_plan_lags_two_hours(spark, odd):
     watch = {(r.project, r.article) for r in read_table(spark, odd, "watchlist").collect()}
     assert {(r.project, r.article) for r in rows} == watch and len(rows) == len(watch)
     assert all(r.url.startswith(f"https://api.example.org/pv/{r.project}/all-access/user/") for r in rows)
+
+
+def test_ingest_jobs_store_the_flattened_rows(spark, sf01):
+    from tremorlens.operators.events import RAW_EVENT_COLUMNS
+    from tremorlens.sources.api import FLAT_COLUMNS
+
+    stored = feeds.api_pageview_ingest(spark, sf01)
+    assert normalise(stored.collect()) == normalise(feeds.api_items_flatten(spark, sf01).select(*FLAT_COLUMNS).collect())
+    quakes = feeds.quake_feed_ingest(spark, sf01)
+    assert normalise(quakes.collect()) == normalise(feeds.geojson_flatten(spark, sf01).select(*RAW_EVENT_COLUMNS).collect())
+
+
+def test_source_freshness_grades(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tremorlens.jobs import quality
+
+    # Made-up raw tables whose newest loads are 6, 7, 24 and 25 hours old.
+    now = dt.datetime(2024, 7, 2, 12)
+    grades = {}
+    for age in (6, 7, 24, 25):
+        root = tmp_path / f"age{age}"
+        loaded = now - dt.timedelta(hours=age)
+        spark.range(1).select(
+            F.lit("x").alias("event_id"), F.lit(loaded).alias("event_time"), F.lit(loaded).alias("updated_time"),
+            F.lit(loaded).alias("ingest_time"), F.lit(0.0).alias("latitude"), F.lit(0.0).alias("longitude"),
+            F.lit(0.0).alias("depth_km"), F.lit(1.0).alias("magnitude"), F.lit("ml").alias("magnitude_type"),
+            F.lit("p").alias("place_description"), F.lit("reviewed").alias("status"), F.lit("{}").alias("raw_payload"),
+        ).write.parquet(str(root / "quake_events_raw.parquet"))
+        spark.range(0).select(F.lit(loaded).alias("ingest_time")).write.parquet(str(root / "pageview_pulls.parquet"))
+        rows = {r.source: r for r in quality.source_freshness(spark, str(root), now=now).collect()}
+        grades[age] = rows["quake_events_raw"].status
+        assert rows["pageview_pulls"].status == "error" and rows["pageview_pulls"].max_loaded_at is None
+    assert grades == {6: "pass", 7: "warn", 24: "warn", 25: "error"}
