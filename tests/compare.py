@@ -29,6 +29,8 @@ def _norm(v, digits: int):
         return round(v, digits)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 

@@ -163,3 +163,10 @@ def agent_filter(spark: SparkSession, root: str, agent: str = "user") -> DataFra
 def event_revision_history(spark: SparkSession, root: str) -> DataFrame:
     """Loads, distinct revisions, update span and magnitude range per quake."""
     return revision_history(common.raw_events(spark, root))
+
+
+def quake_load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per quake: delay from the event to its first load and from updates to their loads."""
+    from tremorlens.operators.events import load_latency
+
+    return load_latency(common.raw_events(spark, root))

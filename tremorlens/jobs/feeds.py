@@ -65,3 +65,8 @@ def quake_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     store.append(feed.rejected(docs), "raw", "quake_feed_quarantine")
     store.append(feed.flatten_features(docs).select(*RAW_EVENT_COLUMNS), "raw", "quake_events_raw")
     return store.read_appended("raw", "quake_events_raw").select(*RAW_EVENT_COLUMNS)
+
+
+def duplicate_api_requests(spark: SparkSession, root: str) -> DataFrame:
+    """API requests fetched more than once under different request ids."""
+    return api.repeated_requests(_bodies(spark, root))

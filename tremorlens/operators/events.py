@@ -111,3 +111,32 @@ def revision_history(raw: DataFrame) -> DataFrame:
         F.min("magnitude").alias("min_magnitude"),
         F.max("magnitude").alias("max_magnitude"),
     )
+
+
+def _hours(start, end):
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
+
+
+def load_latency(raw: DataFrame) -> DataFrame:
+    """Per quake: how long after the event and after each update its rows were loaded.
+
+    ``first_load_hours`` is the time from the latest known event time to the
+    first load of any revision; ``max_update_to_load_hours`` is the longest
+    delay between a revision's update time and a load of that revision.
+    Long delays are revisions that cursor-based refreshes on the update time
+    skip.  Hours are fractional.
+    """
+    latest_time = F.max_by(F.col("event_time"), F.struct(*[F.col(c) for c in REVISION_ORDER]))
+    return raw.groupBy("event_id").agg(
+        latest_time.alias("event_time"),
+        F.min("ingest_time").alias("first_ingest_time"),
+        F.max("ingest_time").alias("last_ingest_time"),
+        F.max(_hours(F.col("updated_time"), F.col("ingest_time"))).alias("max_update_to_load_hours"),
+    ).select(
+        "event_id",
+        "event_time",
+        "first_ingest_time",
+        "last_ingest_time",
+        _hours(F.col("event_time"), F.col("first_ingest_time")).alias("first_load_hours"),
+        "max_update_to_load_hours",
+    )
