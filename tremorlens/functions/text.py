@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whitespace stripped from both ends of a dump line: space, tab, CR, LF.
-DUMP_EDGE_WHITESPACE = "[ \\t\\r\\n]"
+DUMP_EDGE_CHARS = " \t\r\n"
 
 # An optionally signed run of ASCII decimal digits.
 SIGNED_DECIMAL = "^[+-]?[0-9]+$"
@@ -28,9 +28,8 @@ def decode_utf8(raw: Column) -> Column:
 
 
 def strip_dump_whitespace(line: Column) -> Column:
-    """Remove leading and trailing spaces, tabs, CR and LF."""
-    edge = DUMP_EDGE_WHITESPACE
-    return F.regexp_replace(line, f"^{edge}+|{edge}+$", "")
+    """Remove leading and trailing spaces, tabs, CR and LF (a plain trim, no regex)."""
+    return F.trim(line, F.lit(DUMP_EDGE_CHARS))
 
 
 def dump_tokens(line: Column) -> Column:

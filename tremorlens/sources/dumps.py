@@ -19,6 +19,9 @@ from tremorlens.functions.times import dump_name_parts
 PARSED_COLUMNS = ["file_name", "project", "article", "views", "date", "hour"]
 RAW_PAGEVIEW_COLUMNS = ["project", "article", "views", "date", "hour", "ingested_at"]
 
+# Distinct dump file names that may be broadcast (one per landed hourly file).
+MAX_BROADCAST_FILE_NAMES = 1_000_000
+
 
 def decode_lines(dump_lines: DataFrame) -> DataFrame:
     """(file_name, line) with the bytes decoded as UTF-8, nothing else changed."""
@@ -26,21 +29,29 @@ def decode_lines(dump_lines: DataFrame) -> DataFrame:
 
 
 def _tokenized(lines: DataFrame) -> DataFrame:
-    toks = dump_tokens(F.col("line"))
-    return lines.withColumn("_t", toks).withColumn(
+    """Add ``_t`` (tokens) and ``_views`` (the strict third token, or NULL).
+
+    The tokens come out of a one-element ``explode``: a generated column is a
+    materialised value, so the later filter on ``_views`` reads it instead of
+    Catalyst inlining the decode-strip-split chain into the filter once per
+    use.
+    """
+    tokens = F.explode(F.array(dump_tokens(F.col("line")))).alias("_t")
+    return lines.select(*lines.columns, tokens).withColumn(
         "_views", F.when(F.size("_t") >= 3, strict_long(F.get(F.col("_t"), 2)))
     )
 
 
-def well_formed_lines(lines: DataFrame) -> DataFrame:
-    """Decoded lines with at least three tokens and an integer third token."""
-    return _tokenized(lines).filter(F.col("_views").isNotNull()).select("file_name", "line")
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parsed rows of decoded lines: project, article, views, file date and hour.
 
+    The file name is parsed once per distinct name, not once per line: the
+    distinct names (one per landed dump file) are parsed and joined back,
+    broadcast within a checked bound.
+    """
+    from tremorlens.operators.align import bounded_broadcast
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parsed rows of decoded lines: project, article, views, file date and hour."""
-    day, hour, _ = dump_name_parts(F.col("file_name"))
-    return (
+    rows = (
         _tokenized(lines)
         .filter(F.col("_views").isNotNull())
         .select(
@@ -48,10 +59,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             F.get(F.col("_t"), 0).alias("project"),
             F.get(F.col("_t"), 1).alias("article"),
             F.col("_views").alias("views"),
-            day.alias("date"),
-            hour.alias("hour"),
         )
     )
+    names = file_calendar(lines.select("file_name").distinct()).select("file_name", "date", "hour")
+    names = bounded_broadcast(names, MAX_BROADCAST_FILE_NAMES)
+    return rows.join(names, on="file_name", how="left").select(*PARSED_COLUMNS)
 
 
 def prefix_filter(rows: DataFrame, prefix: str = "en", keep: bool = False) -> DataFrame:

@@ -5,8 +5,10 @@ A keyed table is therefore a series of snapshot folders ``v000001``,
 ``v000002``, ...; a new snapshot is written next to the current one and
 becomes current once Spark's commit has written its ``_SUCCESS`` marker.
 Readers always pick the newest committed snapshot, so a failed write never
-exposes a partly written table.  Append-only tables are single folders
-written with ``mode("append")``.  One writer per table is assumed.
+exposes a partly written table.  Appends add files to the current snapshot
+(Spark's job commit makes them visible together); reset and drop are new,
+empty snapshots, so no stored file is ever deleted.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
