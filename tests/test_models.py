@@ -93,3 +93,19 @@ def test_lifecycle_steps(spark, sf001):
         ("drop", False, None),
         ("create_if_absent", True, 0),
     ]
+
+
+def test_deduped_mart_ignores_reloaded_pulls(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tremorlens.sources.landed import read_table
+
+    root = tmp_path / "reloaded"
+    read_table(spark, sf01, "quake_events_raw").write.parquet(str(root / "quake_events_raw.parquet"))
+    pulls = read_table(spark, sf01, "pageview_pulls")
+    again = pulls.filter(F.col("ingest_time") < F.lit("2024-03-01"))
+    pulls.unionByName(again).unionByName(again).write.parquet(str(root / "pageview_pulls.parquet"))
+    plain = attention.deduped_attention_spike(spark, sf01).collect()
+    reloaded = attention.deduped_attention_spike(spark, str(root)).collect()
+    assert normalise(plain) == normalise(reloaded)
+    assert normalise(attention.spike_mart(spark, str(root)).collect()) != normalise(attention.spike_mart(spark, sf01).collect())

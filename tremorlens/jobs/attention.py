@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tremorlens.jobs import common
 from tremorlens.operators import attention as att
 from tremorlens.operators.align import event_pageview_alignment as align_rows
+from tremorlens.operators.align import restrict_to_windows
 from tremorlens.operators.events import latest_revision as latest_rows
 from tremorlens.operators.events import revision_history
 from tremorlens.operators.quality import declared_tests, report_failures
@@ -141,18 +142,24 @@ def true_peak_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def deduped_attention_spike(spark: SparkSession, root: str, k: float = 3.0, min_hours: int = 48) -> DataFrame:
     """Spike mart over deduplicated series, immune to repeated and overlapping pulls."""
-    deduped = series_dedup(common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"]))
+    windows = common.windows(spark, root)
+    # Only user rows in some window matter; dropping the rest first keeps
+    # whole series keys (the key holds agent and hour) and shrinks the
+    # deduplication shuffle.
+    rows = att.agent_filter(common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"]))
+    deduped = series_dedup(restrict_to_windows(rows, windows))
     series = att.hourly_series(deduped)
-    hourly = att.hourly_attention_from_series(common.windows(spark, root), series)
-    events = att.windows_as_events(common.windows(spark, root))
-    return att.spike_mart(hourly, events, k, min_hours)
+    hourly = att.hourly_attention_from_series(windows, series)
+    return att.spike_mart(hourly, att.windows_as_events(windows), k, min_hours)
 
 
 def article_event_spike(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
     """Spike metrics per (quake, project, article)."""
+    windows = common.windows(spark, root)
     rows = att.agent_filter(common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent"]))
+    rows = restrict_to_windows(rows, windows)
     per_article = rows.groupBy("project", "article", "hour_ts").agg(F.sum("views").alias("total_views"))
-    return att.article_spikes(common.windows(spark, root), per_article, k)
+    return att.article_spikes(windows, per_article, k)
 
 
 def agent_filter(spark: SparkSession, root: str, agent: str = "user") -> DataFrame:

@@ -70,6 +70,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def covered_hours(windows: DataFrame) -> DataFrame:
+    """Distinct UTC hour buckets touched by any window (bounded by the time span)."""
+    return window_hour_buckets(windows).select("_bucket").distinct()
+
+
+def restrict_to_windows(rows: DataFrame, windows: DataFrame, time_col: str = "hour_ts", max_hours: int = 1_000_000) -> DataFrame:
+    """Keep rows whose hour bucket some window touches, before any shuffle.
+
+    A left-semi join on the hour bucket against the distinct covered hours
+    (broadcast within a checked bound) drops rows no window can use, so
+    later deduplication and aggregation shuffle only the useful part.  The
+    exact window bounds are still applied by the range join afterwards.
+    """
+    hours = bounded_broadcast(covered_hours(windows), max_hours)
+    keyed = rows.withColumn("_bucket", F.date_trunc("hour", F.col(time_col)))
+    return keyed.join(hours, on="_bucket", how="left_semi").drop("_bucket")
+
+
 def windows_join(
     windows: DataFrame,
     rows: DataFrame,
