@@ -21,9 +21,9 @@ from tremorlens.operators.series import series_dedup
 from tremorlens.plans.models import build_aligned_table, publish_checked
 
 
-def _hourly(spark: SparkSession, root: str) -> DataFrame:
+def _hourly(spark: SparkSession, root: str, windows: DataFrame | None = None) -> DataFrame:
     series = att.hourly_series(common.pulls(spark, root, ["hour_ts", "views", "agent"]))
-    return att.hourly_attention_from_series(common.windows(spark, root), series)
+    return att.hourly_attention_from_series(windows if windows is not None else common.windows(spark, root), series)
 
 
 def latest_revision(spark: SparkSession, root: str) -> DataFrame:
@@ -109,9 +109,14 @@ def baseline_attach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spike_mart(spark: SparkSession, root: str, k: float = 3.0, min_hours: int = 48) -> DataFrame:
-    """The spike mart computed in one plan, without writing it."""
-    events = att.windows_as_events(common.windows(spark, root))
-    return att.spike_mart(_hourly(spark, root), events, k, min_hours)
+    """The spike mart computed in one plan, without writing it.
+
+    One windows DataFrame feeds both the range join and the event columns,
+    so the latest-revision aggregation is planned once and its exchange
+    reused.
+    """
+    windows = common.windows(spark, root)
+    return att.spike_mart(_hourly(spark, root, windows), att.windows_as_events(windows), k, min_hours)
 
 
 MART_NOT_NULL = ["event_id", "event_time", "baseline_avg_views_per_hour", "spike_detected"]
