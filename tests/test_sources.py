@@ -275,3 +275,57 @@ def test_source_freshness_grades(spark, tmp_path):
         grades[age] = rows["quake_events_raw"].status
         assert rows["pageview_pulls"].status == "error" and rows["pageview_pulls"].max_loaded_at is None
     assert grades == {6: "pass", 7: "warn", 24: "warn", 25: "error"}
+
+
+def _py_parsed(spark, root):
+    return pyref.dump_parse_rows(_lines(spark, root))
+
+
+def test_malformed_line_filter_keeps_text_unchanged(spark, odd):
+    expected = []
+    for name, raw in _lines(spark, odd):
+        if pyref.parse_line(raw) is not None:
+            expected.append((name, raw.decode("utf-8", "replace")))
+    assert normalise(dumps.malformed_line_filter(spark, odd).collect()) == normalise(expected)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_article_hourly_views_match_python(spark, data_dir, scale):
+    from collections import defaultdict
+
+    root = f"{data_dir}/{scale}"
+    watched = {r.article for r in read_table(spark, root, "watchlist").collect() if r.project == "en.wikipedia"}
+    sums = defaultdict(int)
+    for name, project, article, views, day, hour in _py_parsed(spark, root):
+        if project == "en.wikipedia" and article in watched and day is not None:
+            sums[(article, dt.datetime(day.year, day.month, day.day, hour))] += views
+    got = dumps.article_hourly_views(spark, root).collect()
+    assert normalise(got) == normalise([(a, t, v) for (a, t), v in sums.items()])
+    keys = [(r.ts_utc, r.article.encode()) for r in got]
+    assert keys == sorted(keys)
+
+
+def test_watchlist_dump_series_uses_one_manifest_with_english_rows(spark, sf01):
+    from collections import defaultdict
+
+    manifest = read_table(spark, sf01, "dump_manifests").filter("manifest_name = 'harlow_m68_pageviews'").first()
+    listed = set(manifest.files)
+    watched = {r.article for r in read_table(spark, sf01, "watchlist").collect() if r.project == "en.wikipedia"}
+    sums = defaultdict(int)
+    for name, project, article, views, day, hour in _py_parsed(spark, sf01):
+        if name in listed and project == "en.wikipedia" and article in watched:
+            sums[(article, dt.datetime(day.year, day.month, day.day, hour))] += views
+    got = dumps.watchlist_dump_series(spark, sf01).collect()
+    assert normalise(got) == normalise([(a, t, v) for (a, t), v in sums.items()])
+
+
+def test_manifest_ingest_matches_python(spark, sf01):
+    manifest = read_table(spark, sf01, "dump_manifests").filter("manifest_name = 'harlow_m68_pageviews'").first()
+    listed = set(manifest.files)
+    expected = [
+        (project, article, views, day, hour)
+        for name, project, article, views, day, hour in _py_parsed(spark, sf01)
+        if name in listed and not project.startswith("en")
+    ]
+    got = dumps.dump_manifest_ingest(spark, sf01).drop("ingested_at").collect()
+    assert normalise(got) == normalise(expected)

@@ -42,6 +42,11 @@ def _tokenized(lines: DataFrame) -> DataFrame:
     )
 
 
+def well_formed_lines(lines: DataFrame) -> DataFrame:
+    """Decoded lines with at least three tokens and an integer third token, text unchanged."""
+    return _tokenized(lines).filter(F.col("_views").isNotNull()).select("file_name", "line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parsed rows of decoded lines: project, article, views, file date and hour.
 
