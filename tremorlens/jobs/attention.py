@@ -48,8 +48,8 @@ def event_windows_build(spark: SparkSession, root: str) -> DataFrame:
 def event_pageview_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Every pageview row attached to every covering window, stored by day."""
     store = common.new_store(spark, "event_pageview_window")
-    aligned = align_rows(common.windows(spark, root), common.pulls(spark, root))
-    stored = build_aligned_table(store, aligned)
+    windows = common.windows(spark, root)
+    stored = build_aligned_table(store, align_rows(windows, common.pulls(spark, root)), windows)
     report_failures(
         declared_tests({"event_pageview_window": stored}, {"event_pageview_window": ["event_id", "hour_ts"]}, {}),
         "event_pageview_window",

@@ -6,7 +6,7 @@ Tables (layer/name):
   stage/event_pageview_window  no key, partitioned by day of hour_ts, clustered by event_id
   mart/event_attention_spike   keyed by event_id
 
-``full_build`` replaces every table.  ``high_water_run`` reproduces the
+``full_build`` replaces every table.  ``high_water_run`` is the classic
 cursor-based incremental strategy: each table filters its input on its own
 stored maximum and then upserts (or appends, for the aligned table).  It
 misses revisions of older quakes and re-appends the newest stored hour, by
@@ -27,7 +27,7 @@ from tremorlens.operators.events import RAW_EVENT_COLUMNS, conform_latest, event
 from tremorlens.operators.quality import declared_tests, report_failures
 from tremorlens.operators.series import high_water_filter
 from tremorlens.session import cut_lineage
-from tremorlens.sources.store import TableStore, keyed_upsert, max_value
+from tremorlens.sources.store import DayPartitionedTable, TableStore, keyed_upsert, max_value
 
 LATEST = ("stage", "events_latest")
 WINDOWS = ("stage", "event_windows")
@@ -61,25 +61,55 @@ def publish_checked(store: TableStore, df: DataFrame, layer: str, name: str, not
     return stored
 
 
-def _aligned_layout(aligned: DataFrame) -> DataFrame:
-    return aligned.withColumn("hour_date", F.to_date("hour_ts"))
+ALIGNED_SCHEMA = (
+    "event_id string, event_time timestamp, hour_ts timestamp, hours_from_event bigint, "
+    "project string, article string, views bigint, agent string, access string"
+)
 
 
-def build_aligned_table(store: TableStore, aligned: DataFrame) -> DataFrame:
-    """Write aligned rows partitioned by UTC day of hour_ts, sorted by event_id."""
-    store.write_snapshot(_aligned_layout(aligned), *ALIGNED, partition_by=["hour_date"], sort_within=["event_id"])
+def aligned_table(store: TableStore) -> DayPartitionedTable:
+    """The stored aligned rows: day partitions of hour_ts, replaced day by day."""
+    return DayPartitionedTable(store.spark, store.path(*ALIGNED))
+
+
+def window_days(windows: DataFrame, since=None) -> list[str]:
+    """UTC days the windows touch (optionally only hours at or after ``since``).
+
+    Computed from the windows alone (bounded by the time span), never from
+    the pageview rows.
+    """
+    buckets = window_hour_buckets(windows).select("_bucket")
+    if since is not None:
+        buckets = buckets.filter(F.col("_bucket") >= F.date_trunc("hour", F.lit(since)))
+    days = buckets.select(F.date_format("_bucket", "yyyy-MM-dd").alias("d")).distinct()
+    return sorted(r.d for r in days.collect())
+
+
+def build_aligned_table(store: TableStore, aligned: DataFrame, windows: DataFrame) -> DataFrame:
+    """Write aligned rows partitioned by UTC day of hour_ts, sorted by event_id.
+
+    Every day the windows touch, and every day already stored, is replaced.
+    """
+    table = aligned_table(store)
+    days = sorted(set(window_days(windows)) | set(table.day_folders()))
+    table.replace_days(aligned.select(*ALIGNED_COLUMNS), days, sort_within=["event_id"])
     return read_aligned(store)
 
 
-def append_aligned(store: TableStore, new_rows: DataFrame) -> DataFrame:
-    """Append new aligned rows to the stored table (new files in its day folders)."""
-    store.append(_aligned_layout(new_rows.select(*ALIGNED_COLUMNS)), *ALIGNED, partition_by=["hour_date"], sort_within=["event_id"])
+def append_aligned(store: TableStore, new_rows: DataFrame, windows: DataFrame, mark) -> DataFrame:
+    """Append aligned rows at or after ``mark``; only the days they can touch are rewritten."""
+    table = aligned_table(store)
+    days = window_days(windows, since=mark)
+    combined = table.read(ALIGNED_SCHEMA, days).unionByName(new_rows.select(*ALIGNED_COLUMNS))
+    table.replace_days(combined, days, sort_within=["event_id"])
     return read_aligned(store)
 
 
 def read_aligned(store: TableStore) -> DataFrame | None:
-    df = store.read(*ALIGNED)
-    return None if df is None else df.select(*ALIGNED_COLUMNS)
+    table = aligned_table(store)
+    if not table.exists():
+        return None
+    return table.read(ALIGNED_SCHEMA).select(*ALIGNED_COLUMNS)
 
 
 @dataclass
@@ -98,7 +128,7 @@ def full_build(store: TableStore, raw_events: DataFrame, pulls: DataFrame, k: fl
     """
     latest = store.write_snapshot(events_latest(raw_events), *LATEST)
     windows = store.write_snapshot(event_windows(latest), *WINDOWS)
-    aligned = build_aligned_table(store, event_pageview_alignment(windows, pulls))
+    aligned = build_aligned_table(store, event_pageview_alignment(windows, pulls), windows)
     hourly = att.hourly_attention_from_series(windows, att.hourly_series(pulls.select("hour_ts", "views", "agent")))
     mart = store.write_snapshot(att.spike_mart(hourly, att.windows_as_events(windows), k, min_hours), *MART)
     return ModelTables(latest, windows, aligned, mart)
@@ -146,9 +176,9 @@ def incremental_interval_append(store: TableStore, windows: DataFrame, pulls: Da
     target = read_aligned(store)
     mark = max_value(target, "hour_ts")
     if target is None or mark is None:
-        return build_aligned_table(store, event_pageview_alignment(windows, pulls))
+        return build_aligned_table(store, event_pageview_alignment(windows, pulls), windows)
     new_rows = event_pageview_alignment(windows, high_water_filter(pulls, mark))
-    return append_aligned(store, new_rows)
+    return append_aligned(store, new_rows, windows, mark)
 
 
 def incremental_spike_mart(store: TableStore, windows: DataFrame, aligned: DataFrame, k: float = 3.0, min_hours: int = 48) -> DataFrame:
@@ -207,6 +237,7 @@ def affected_refresh(
     old_latest = store.read(*LATEST)
     if old_latest is None:
         return full_build(store, raw_events, pulls, k, min_hours)
+    old_windows = store.read(*WINDOWS)
     ids_raw = raw_events.filter(F.col("ingest_time") >= F.lit(cutoff).cast("timestamp")).select("event_id").distinct()
     revised_latest = conform_latest(latest_revision(raw_events.join(ids_raw, "event_id", "left_semi").select(*RAW_EVENT_COLUMNS)))
     latest = store.write_snapshot(keyed_upsert(old_latest, revised_latest, ["event_id"]), *LATEST)
@@ -216,12 +247,16 @@ def affected_refresh(
     )
     affected = cut_lineage(affected)
     new_windows = windows_all.join(affected, "event_id", "left_semi")
-    windows = store.write_snapshot(keyed_upsert(store.read(*WINDOWS), new_windows, ["event_id"]), *WINDOWS)
-
-    old_aligned = read_aligned(store)
-    kept = old_aligned.join(affected, "event_id", "left_anti")
-    fresh = event_pageview_alignment(new_windows, pulls)
-    aligned = build_aligned_table(store, kept.unionByName(fresh.select(*ALIGNED_COLUMNS)))
+    stale_windows = old_windows.join(affected, "event_id", "left_semi")
+    windows = store.write_snapshot(keyed_upsert(old_windows, new_windows, ["event_id"]), *WINDOWS)
+
+    # Only the days an affected quake's old or new window touches change.
+    table = aligned_table(store)
+    days = sorted(set(window_days(new_windows)) | set(window_days(stale_windows)))
+    kept = table.read(ALIGNED_SCHEMA, days).join(affected, "event_id", "left_anti")
+    fresh = event_pageview_alignment(new_windows, pulls).select(*ALIGNED_COLUMNS)
+    table.replace_days(kept.unionByName(fresh), days, sort_within=["event_id"])
+    aligned = read_aligned(store)
 
     hourly = att.hourly_attention_from_aligned(aligned.join(affected, "event_id", "left_semi"))
     recomputed = att.spike_mart(hourly, att.windows_as_events(new_windows), k, min_hours)

@@ -194,3 +194,69 @@ def max_value(df: DataFrame | None, column: str):
     if df is None:
         return None
     return df.agg(F.max(column)).first()[0]
+
+
+@dataclass
+class DayPartitionedTable:
+    """An append-mostly table whose UTC-day partitions are replaced one by one.
+
+    Layout: ``<path>/v000001/<day_col>=YYYY-MM-DD/part-*.parquet``.  A version
+    folder holds only the days written in that version and becomes visible
+    once its ``_COMMITTED`` marker exists; for every day the newest committed
+    version holding it wins.  Replacing a few days therefore writes only those
+    days, never the whole table, and a failed write leaves no trace readers
+    could see.  A replaced day left without rows gets an ``_EMPTY`` marker.
+    The data files do not carry the day column; it is derived from
+    ``time_col`` when writing.
+    """
+
+    spark: SparkSession
+    path: str
+    time_col: str = "hour_ts"
+    day_col: str = "hour_date"
+
+    def _versions(self) -> list[int]:
+        out = []
+        for child in list_children(self.spark, self.path):
+            if child.startswith("v") and child[1:].isdigit() and path_exists(self.spark, f"{self.path}/{child}/_COMMITTED"):
+                out.append(int(child[1:]))
+        return sorted(out)
+
+    def day_folders(self) -> dict[str, str]:
+        """Current folder of every day, empty days left out."""
+        chosen: dict[str, str] = {}
+        for v in self._versions():
+            base = f"{self.path}/v{v:06d}"
+            for child in list_children(self.spark, base):
+                if child.startswith(f"{self.day_col}="):
+                    chosen[child.split("=", 1)[1]] = f"{base}/{child}"
+        return {d: p for d, p in chosen.items() if not path_exists(self.spark, f"{p}/_EMPTY")}
+
+    def exists(self) -> bool:
+        return bool(self._versions())
+
+    def read(self, schema, days: list[str] | None = None) -> DataFrame:
+        """All rows (or those of ``days``) with the given schema."""
+        folders = self.day_folders()
+        wanted = [folders[d] for d in sorted(folders) if days is None or d in set(days)]
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*wanted)
+
+    def replace_days(self, rows: DataFrame, days: list[str], sort_within: list[str] | None = None) -> None:
+        """Make ``rows`` the complete content of ``days`` (days without rows become empty)."""
+        versions = self._versions()
+        target = f"{self.path}/v{(versions[-1] + 1) if versions else 1:06d}"
+        day = F.date_format(F.col(self.time_col), "yyyy-MM-dd")
+        out = rows.withColumn(self.day_col, day).hint("rebalance", self.day_col)
+        out = out.sortWithinPartitions(self.day_col, *(sort_within or []))
+        out.write.mode("error").partitionBy(self.day_col).parquet(target)
+        written = {c.split("=", 1)[1] for c in list_children(self.spark, target) if c.startswith(f"{self.day_col}=")}
+        for d in set(days) - written:
+            write_marker(self.spark, f"{target}/{self.day_col}={d}/_EMPTY")
+        write_marker(self.spark, f"{target}/_COMMITTED")
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """Distinct UTC days of ``rows`` (bounded by the time span)."""
+        day = F.date_format(F.col(self.time_col), "yyyy-MM-dd")
+        return sorted(r[0] for r in rows.select(day).distinct().collect() if r[0] is not None)
