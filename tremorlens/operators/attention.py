@@ -14,7 +14,7 @@ pull item to one row per distinct hour before any window is expanded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlens.operators.align import windows_join
@@ -43,20 +43,19 @@ MART_COLUMNS = [
 ]
 
 
-
-def _v() -> F.Column:
+def _v() -> Column:
     return F.col("total_views")
 
 
-def _offset() -> F.Column:
+def _offset() -> Column:
     return F.col("hours_from_event")
 
 
-def _is_baseline() -> F.Column:
+def _is_baseline() -> Column:
     return _offset() < 0
 
 
-def _is_response() -> F.Column:
+def _is_response() -> Column:
     return _offset() >= 0
 
 
@@ -126,7 +125,7 @@ def response_stats(hourly: DataFrame) -> DataFrame:
     )
 
 
-def threshold_expr(mean, sd, k: float) -> F.Column:
+def threshold_expr(mean, sd, k: float) -> Column:
     return mean + F.lit(float(k)) * sd
 
 
@@ -174,7 +173,7 @@ def hours_above_threshold(hourly: DataFrame, baseline: DataFrame, k: float = 3.0
     )
 
 
-def peak_ratio_expr(peak, mean) -> F.Column:
+def peak_ratio_expr(peak, mean) -> Column:
     """peak / mean, NULL when the mean is 0 or either side is NULL."""
     return F.when(mean != 0, peak.cast("double") / mean)
 
