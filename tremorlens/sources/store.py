@@ -247,8 +247,7 @@ class DayPartitionedTable:
         """Make ``rows`` the complete content of ``days`` (days without rows become empty)."""
         versions = self._versions()
         target = f"{self.path}/v{(versions[-1] + 1) if versions else 1:06d}"
-        day = F.date_format(F.col(self.time_col), "yyyy-MM-dd")
-        out = rows.withColumn(self.day_col, day).hint("rebalance", self.day_col)
+        out = rows.withColumn(self.day_col, F.to_date(F.col(self.time_col))).hint("rebalance", self.day_col)
         out = out.sortWithinPartitions(self.day_col, *(sort_within or []))
         out.write.mode("error").partitionBy(self.day_col).parquet(target)
         written = {c.split("=", 1)[1] for c in list_children(self.spark, target) if c.startswith(f"{self.day_col}=")}
