@@ -329,3 +329,41 @@ def test_manifest_ingest_matches_python(spark, sf01):
     ]
     got = dumps.dump_manifest_ingest(spark, sf01).drop("ingested_at").collect()
     assert normalise(got) == normalise(expected)
+
+
+def test_gzip_dump_files_round_trip(spark, tmp_path):
+    import gzip
+
+    from pyspark.sql import functions as F
+
+    from tremorlens.sources.landed import union_batches
+
+    # Made-up dump files, one with an invalid byte and a trailing CR.
+    first = tmp_path / "pageviews-20190706-030000.gz"
+    second = tmp_path / "pageviews-20190706-040000.gz"
+    first.write_bytes(gzip.compress(b"de Erdbeben 42 0\nes A\xffB 5 0\r\nfr OnlyTwo\n"))
+    second.write_bytes(gzip.compress(b"it Neg -3 0\n"))
+    lines = dump_ops.read_dump_files(spark, [str(first), str(second)])
+    got = sorted((r.file_name, bytes(r.line)) for r in lines.collect())
+    assert got == sorted([
+        ("pageviews-20190706-030000.gz", b"de Erdbeben 42 0"),
+        ("pageviews-20190706-030000.gz", b"es A\xffB 5 0\r"),
+        ("pageviews-20190706-030000.gz", b"fr OnlyTwo"),
+        ("pageviews-20190706-040000.gz", b"it Neg -3 0"),
+    ])
+    parsed = dump_ops.parse_lines(dump_ops.decode_lines(lines)).orderBy("hour", "project").collect()
+    assert [(r.project, r.article, r.views, r.hour) for r in parsed] == [
+        ("de", "Erdbeben", 42, 3), ("es", "A�B", 5, 3), ("it", "Neg", -3, 4)
+    ]
+    both = union_batches(lines, lines)
+    assert both.count() == 2 * lines.count()
+    assert both.filter(F.col("file_name").isNull()).count() == 0
+
+
+def test_publish_as_view_or_table(spark, store):
+    df = spark.createDataFrame([(1,)], "x int")
+    store.publish(df, "mart", "demo", as_view=True)
+    assert spark.sql("SELECT x FROM mart_demo").first().x == 1
+    assert not store.exists("mart", "demo")
+    store.publish(df, "mart", "demo")
+    assert store.exists("mart", "demo") and spark.table("mart_demo").count() == 1

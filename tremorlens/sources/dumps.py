@@ -164,3 +164,20 @@ def top_titles_per_hour(rows: DataFrame, n: int = 10) -> DataFrame:
     order = Window.partitionBy("date", "hour").orderBy(F.col("views").desc(), "project", "article")
     ranked = sums.withColumn("view_rank", F.row_number().over(order)).filter(F.col("view_rank") <= n)
     return ranked.select("date", "hour", F.col("view_rank").cast("int"), "project", "article", "views")
+
+
+def read_dump_files(spark, paths: list[str]) -> DataFrame:
+    """Landed hourly dump files (gzip text) as (file_name, line) rows.
+
+    Hadoop's codecs decompress ``.gz`` transparently; each file is one
+    unsplittable task, so parallelism follows the file count.  Lines are
+    split on LF only (a CR stays in the line and is stripped later), and the
+    raw bytes are kept: the text source does not validate UTF-8, so the line
+    is turned back into binary and decoded by ``decode_lines`` like any
+    landed line.  The file name comes from the file's metadata column.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    return raw.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").cast("binary").alias("line"),
+    )

@@ -16,3 +16,13 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     use_utc(spark)
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate load batches by column name, keeping duplicates."""
+    if not batches:
+        raise ValueError("no batches to union")
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch)
+    return out

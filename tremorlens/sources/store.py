@@ -160,6 +160,16 @@ class TableStore:
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
+    def publish(self, df: DataFrame, layer: str, name: str, as_view: bool = False) -> DataFrame:
+        """Publish a result in a layer, as a stored table or only as a view.
+
+        Either way it is registered as the temporary view ``<layer>_<name>``
+        for SQL; a view is recomputed on every use, a table is read back.
+        """
+        out = df if as_view else self.write_snapshot(df, layer, name)
+        out.createOrReplaceTempView(f"{layer}_{name}")
+        return out
+
 
 def _write(df: DataFrame, target: str, mode: str, partition_by, sort_within) -> None:
     out = df
