@@ -105,3 +105,37 @@ def test_affected_refresh_with_no_new_loads_changes_nothing(spark, store):
     after = models.affected_refresh(store, raw, pulls, dt.datetime(2030, 1, 1))
     assert sorted(map(tuple, after.mart.collect())) == before
     assert after.aligned.count() == first.aligned.count()
+
+
+def test_latest_revision_order(spark):
+    import datetime as dt
+
+    from tremorlens.operators.events import events_latest
+
+    t = dt.datetime
+    rows = [
+        (t(2019, 7, 6, 3, 30), t(2019, 7, 6, 4), 6.9),
+        (t(2019, 7, 6, 5), t(2019, 7, 6, 6), 7.0),
+        (t(2019, 7, 6, 5), t(2019, 7, 6, 7), 7.1),
+        (None, t(2019, 7, 6, 8), 1.0),
+    ]
+    raw = spark.createDataFrame(
+        [("q", t(2019, 7, 6, 3, 19, 53), u, i, 0.0, 0.0, 1.0, m, "ml", "p", "reviewed", f"{{\"m\": {m}}}") for u, i, m in rows]
+        + [("q", t(2019, 7, 6, 3, 19, 53), t(2019, 7, 6, 5), t(2019, 7, 6, 7), 0.0, 0.0, 1.0, 7.1, "ml", "p", "reviewed", '{"m": 7.1}')],
+        golden.QUAKE_SCHEMA,
+    )
+    latest = events_latest(raw).collect()
+    assert len(latest) == 1 and latest[0].magnitude == 7.1
+
+
+def test_manifest_window_names(spark):
+    from tremorlens.sources.dumps import window_file_names
+
+    manifests = spark.createDataFrame(
+        [(1, ("m", 7.1, "2019-07-06T03:19:53Z"), (6, 24)), (2, (None, None, None), None)],
+        "manifest_id bigint, event struct<name:string, magnitude:double, event_time_utc:string>, "
+        "window struct<pre_hours:int, post_hours:int>",
+    )
+    names = sorted(r.filename for r in window_file_names(manifests).collect())
+    assert len(names) == 31
+    assert names[0] == "pageviews-20190705-210000.gz" and names[-1] == "pageviews-20190707-030000.gz"
