@@ -33,9 +33,12 @@ def dump_stream_ingest(lines: DataFrame, table_path: str, checkpoint: str, keep_
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (lines and their distinct file names).
+        batch = batch.persist()
         rows = prefix_filter(parse_lines(decode_lines(batch)), "en", keep=keep_en)
         rows = rows.withColumn("ingested_at", F.current_timestamp()).select(*RAW_PAGEVIEW_COLUMNS)
         write_batch(rows.sortWithinPartitions("date", "project", "article"), table_path, batch_id)
+        batch.unpersist()
 
     run_available(lines.writeStream.foreachBatch(process), checkpoint)
     return read_batches(lines.sparkSession, table_path, RAW_PAGEVIEW_SCHEMA)
