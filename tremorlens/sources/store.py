@@ -171,14 +171,16 @@ class TableStore:
         return out
 
 
-def _write(df: DataFrame, target: str, mode: str, partition_by, sort_within) -> None:
+def _write(df: DataFrame, target: str, mode: str, partition_by, sort_within, rebalance: bool = False) -> None:
     out = df
     if partition_by:
-        # Rebalance on the partition columns: rows of one folder land in few
-        # tasks (few files per folder), while adaptive execution splits a
-        # heavy folder across several tasks and merges small ones.  Unlike
-        # range partitioning it needs no sampling pass over the input.
-        out = out.hint("rebalance", *partition_by)
+        # Each task sorts its own rows by (partition, cluster) columns and
+        # writes one file per partition value it holds: no shuffle.  Inputs
+        # that arrive in load order (dump files, pulls) hold few partition
+        # values per task.  ``rebalance`` adds a shuffle that gathers each
+        # value into few tasks (splitting heavy ones) for scattered inputs.
+        if rebalance:
+            out = out.hint("rebalance", *partition_by)
         out = out.sortWithinPartitions(*partition_by, *(sort_within or []))
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
@@ -257,6 +259,11 @@ class DayPartitionedTable:
         """Make ``rows`` the complete content of ``days`` (days without rows become empty)."""
         versions = self._versions()
         target = f"{self.path}/v{(versions[-1] + 1) if versions else 1:06d}"
+        # Rebalance on the day before writing: the rows come out of a join
+        # that multiplies them unevenly, and the shuffle gives every day a
+        # few large files (adaptive execution splits heavy days over several
+        # tasks and merges light ones) instead of one small file per task and
+        # day.  No sampling pass is needed, unlike range partitioning.
         out = rows.withColumn(self.day_col, F.to_date(F.col(self.time_col))).hint("rebalance", self.day_col)
         out = out.sortWithinPartitions(self.day_col, *(sort_within or []))
         out.write.mode("error").partitionBy(self.day_col).parquet(target)
