@@ -42,3 +42,12 @@ def test_day_partitions_are_replaced_one_by_one(spark, tmp_path):
     assert got == [("a", 1), ("b2", 20)]
     assert table.day_folders()["2024-01-01"].split("/")[-2] == "v000001"
     assert sorted(r.event_id for r in table.read(SCHEMA, ["2024-01-02"]).collect()) == ["b2"]
+
+
+def test_command_line_lists_every_job():
+    from tremorlens.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ("event_attention_spike", "dump_parse", "api_items_flatten", "affected_events_refresh", "spike_classifier"):
+        assert name in jobs
+    assert not any(name.startswith("_") for name in jobs)
