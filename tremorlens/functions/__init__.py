@@ -14,6 +14,8 @@ from tremorlens.functions.times import (
     hour_stamp_to_timestamp,
     hours_between,
     iso_utc_text,
+    timestamp_from_micros,
+    utc_timestamp,
 )
 
 __all__ = [
@@ -28,4 +30,6 @@ __all__ = [
     "hour_stamp_to_timestamp",
     "hours_between",
     "iso_utc_text",
+    "timestamp_from_micros",
+    "utc_timestamp",
 ]

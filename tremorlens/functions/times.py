@@ -5,6 +5,8 @@ The session time zone is UTC (see ``tremorlens.session.use_utc``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,15 @@ def iso_utc_text(ts: Column) -> Column:
         ts.isNotNull(),
         F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("+00:00")),
     )
+
+
+def utc_timestamp(value) -> Column:
+    """A timestamp literal; a naive datetime is read as UTC, not the machine's zone."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
+def timestamp_from_micros(micros: int) -> Column:
+    """A timestamp literal from epoch microseconds (zone-independent)."""
+    return F.timestamp_micros(F.lit(int(micros)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlens.functions.times import hours_between
+from tremorlens.functions.times import hours_between, timestamp_from_micros, utc_timestamp
 from tremorlens.operators.attention import agent_filter
 
 SERIES_KEY = ["project", "article", "hour_ts", "agent", "access"]
@@ -83,12 +83,12 @@ def gap_report(pulls: DataFrame, agent: str = "user") -> DataFrame:
 
 
 def loaded_before(pulls: DataFrame, cutoff) -> DataFrame:
-    return pulls.filter(F.col("ingest_time") < F.lit(cutoff).cast("timestamp"))
+    return pulls.filter(F.col("ingest_time") < utc_timestamp(cutoff))
 
 
-def high_water_mark(pulls: DataFrame, cutoff):
-    """Greatest hour_ts among rows loaded before ``cutoff`` (a scalar), or None."""
-    return loaded_before(pulls, cutoff).agg(F.max("hour_ts")).first()[0]
+def high_water_mark(pulls: DataFrame, cutoff) -> int | None:
+    """Greatest hour_ts among rows loaded before ``cutoff`` (epoch micros), or None."""
+    return loaded_before(pulls, cutoff).agg(F.unix_micros(F.max("hour_ts"))).first()[0]
 
 
 def high_water_filter(rows: DataFrame, mark, column: str = "hour_ts") -> DataFrame:
@@ -99,7 +99,7 @@ def high_water_filter(rows: DataFrame, mark, column: str = "hour_ts") -> DataFra
     """
     if mark is None:
         return rows
-    return rows.filter(F.col(column) >= F.lit(mark))
+    return rows.filter(F.col(column) >= timestamp_from_micros(mark))
 
 
 def late_loads(pulls: DataFrame, cutoff, mark) -> DataFrame:
@@ -113,7 +113,7 @@ def late_loads(pulls: DataFrame, cutoff, mark) -> DataFrame:
             F.col("hour_ts").alias("first_hour"),
             F.col("hour_ts").alias("last_hour"),
         )
-    late = pulls.filter((F.col("ingest_time") >= F.lit(cutoff).cast("timestamp")) & (F.col("hour_ts") < F.lit(mark)))
+    late = pulls.filter((F.col("ingest_time") >= utc_timestamp(cutoff)) & (F.col("hour_ts") < timestamp_from_micros(mark)))
     return late.groupBy("project", "article").agg(
         F.count(F.lit(1)).alias("rows_skipped"),
         F.sum("views").alias("views_skipped"),

@@ -27,7 +27,8 @@ from tremorlens.operators.events import RAW_EVENT_COLUMNS, conform_latest, event
 from tremorlens.operators.quality import declared_tests, report_failures
 from tremorlens.operators.series import high_water_filter
 from tremorlens.session import cut_lineage
-from tremorlens.sources.store import DayPartitionedTable, TableStore, keyed_upsert, max_value
+from tremorlens.functions.times import timestamp_from_micros, utc_timestamp
+from tremorlens.sources.store import DayPartitionedTable, TableStore, keyed_upsert, max_timestamp
 
 LATEST = ("stage", "events_latest")
 WINDOWS = ("stage", "event_windows")
@@ -80,7 +81,7 @@ def window_days(windows: DataFrame, since=None) -> list[str]:
     """
     buckets = window_hour_buckets(windows).select("_bucket")
     if since is not None:
-        buckets = buckets.filter(F.col("_bucket") >= F.date_trunc("hour", F.lit(since)))
+        buckets = buckets.filter(F.col("_bucket") >= F.date_trunc("hour", timestamp_from_micros(since)))
     days = buckets.select(F.date_format("_bucket", "yyyy-MM-dd").alias("d")).distinct()
     return sorted(r.d for r in days.collect())
 
@@ -154,27 +155,27 @@ def run_declared_tests(tables: ModelTables, raw_events: DataFrame | None = None,
 def incremental_latest(store: TableStore, raw_events: DataFrame) -> DataFrame:
     """Rank only revisions updated at or after the stored maximum, then upsert."""
     target = store.read(*LATEST)
-    mark = max_value(target, "last_updated_time")
+    mark = max_timestamp(target, "last_updated_time")
     if target is None or mark is None:
         return store.write_snapshot(events_latest(raw_events), *LATEST)
-    delta = events_latest(raw_events.filter(F.col("updated_time") >= F.lit(mark)))
+    delta = events_latest(raw_events.filter(F.col("updated_time") >= timestamp_from_micros(mark)))
     return store.write_snapshot(keyed_upsert(target, delta, ["event_id"]), *LATEST)
 
 
 def incremental_windows(store: TableStore, latest: DataFrame, pre_hours: int = 72, post_hours: int = 72) -> DataFrame:
     """Upsert windows of latest events at or after the newest stored event time."""
     target = store.read(*WINDOWS)
-    mark = max_value(target, "event_time")
+    mark = max_timestamp(target, "event_time")
     if target is None or mark is None:
         return store.write_snapshot(event_windows(latest, pre_hours, post_hours), *WINDOWS)
-    delta = event_windows(latest.filter(F.col("event_time") >= F.lit(mark)), pre_hours, post_hours)
+    delta = event_windows(latest.filter(F.col("event_time") >= timestamp_from_micros(mark)), pre_hours, post_hours)
     return store.write_snapshot(keyed_upsert(target, delta, ["event_id"]), *WINDOWS)
 
 
 def incremental_interval_append(store: TableStore, windows: DataFrame, pulls: DataFrame) -> DataFrame:
     """Append joined rows at or after the newest stored hour, with no key."""
     target = read_aligned(store)
-    mark = max_value(target, "hour_ts")
+    mark = max_timestamp(target, "hour_ts")
     if target is None or mark is None:
         return build_aligned_table(store, event_pageview_alignment(windows, pulls), windows)
     new_rows = event_pageview_alignment(windows, high_water_filter(pulls, mark))
@@ -184,12 +185,12 @@ def incremental_interval_append(store: TableStore, windows: DataFrame, pulls: Da
 def incremental_spike_mart(store: TableStore, windows: DataFrame, aligned: DataFrame, k: float = 3.0, min_hours: int = 48) -> DataFrame:
     """Recompute events at or after the newest stored event time from the aligned table."""
     target = store.read(*MART)
-    mark = max_value(target, "event_time")
+    mark = max_timestamp(target, "event_time")
     events = att.windows_as_events(windows)
     if target is None or mark is None:
         hourly = att.hourly_attention_from_aligned(aligned)
         return store.write_snapshot(att.spike_mart(hourly, events, k, min_hours), *MART)
-    chosen = events.filter(F.col("event_time") >= F.lit(mark))
+    chosen = events.filter(F.col("event_time") >= timestamp_from_micros(mark))
     hourly = att.hourly_attention_from_aligned(aligned.join(chosen.select("event_id"), on="event_id", how="left_semi"))
     delta = att.spike_mart(hourly, chosen, k, min_hours)
     return store.write_snapshot(keyed_upsert(target, delta, ["event_id"]), *MART)
@@ -213,7 +214,7 @@ def affected_events(raw_events: DataFrame, pulls: DataFrame, new_windows: DataFr
     Newly loaded hours are reduced to distinct hours before the bucketed
     window join, so the check costs one pass over the new loads.
     """
-    since = F.lit(cutoff).cast("timestamp")
+    since = utc_timestamp(cutoff)
     revised = raw_events.filter(F.col("ingest_time") >= since).select("event_id")
     new_hours = pulls.filter(F.col("ingest_time") >= since).select("hour_ts").distinct()
     buckets = window_hour_buckets(new_windows)
@@ -238,7 +239,7 @@ def affected_refresh(
     if old_latest is None:
         return full_build(store, raw_events, pulls, k, min_hours)
     old_windows = store.read(*WINDOWS)
-    ids_raw = raw_events.filter(F.col("ingest_time") >= F.lit(cutoff).cast("timestamp")).select("event_id").distinct()
+    ids_raw = raw_events.filter(F.col("ingest_time") >= utc_timestamp(cutoff)).select("event_id").distinct()
     revised_latest = conform_latest(latest_revision(raw_events.join(ids_raw, "event_id", "left_semi").select(*RAW_EVENT_COLUMNS)))
     latest = store.write_snapshot(keyed_upsert(old_latest, revised_latest, ["event_id"]), *LATEST)
     windows_all = event_windows(latest)
@@ -266,7 +267,7 @@ def affected_refresh(
 
 
 def loaded_before(df: DataFrame, cutoff) -> DataFrame:
-    return df.filter(F.col("ingest_time") < F.lit(cutoff).cast("timestamp"))
+    return df.filter(F.col("ingest_time") < utc_timestamp(cutoff))
 
 
 def report_tests(tables: ModelTables, context: str, raw_events=None, pulls=None) -> DataFrame:

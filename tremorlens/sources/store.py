@@ -201,11 +201,15 @@ def keyed_upsert(target: DataFrame, delta: DataFrame, key: list[str]) -> DataFra
     return kept.unionByName(delta.select(*target.columns))
 
 
-def max_value(df: DataFrame | None, column: str):
-    """Greatest value of ``column`` (a single scalar), None for absent/empty."""
+def max_timestamp(df: DataFrame | None, column: str) -> int | None:
+    """Greatest timestamp of ``column`` as epoch microseconds, None for absent/empty.
+
+    Microseconds survive the trip through the driver unchanged, whatever the
+    machine's time zone, and become a literal that Parquet can prune on.
+    """
     if df is None:
         return None
-    return df.agg(F.max(column)).first()[0]
+    return df.agg(F.unix_micros(F.max(column))).first()[0]
 
 
 @dataclass
