@@ -109,3 +109,27 @@ def test_deduped_mart_ignores_reloaded_pulls(spark, sf01, tmp_path):
     reloaded = attention.deduped_attention_spike(spark, str(root)).collect()
     assert normalise(plain) == normalise(reloaded)
     assert normalise(attention.spike_mart(spark, str(root)).collect()) != normalise(attention.spike_mart(spark, sf01).collect())
+
+
+def test_cursors_do_not_depend_on_the_machine_zone(spark, sf01):
+    import os
+    import time
+
+    from tremorlens.jobs import series
+
+    expected = normalise(model_jobs.high_water_filter(spark, sf01).collect())
+    late = normalise(series.late_load_report(spark, sf01).collect())
+    old = os.environ.get("TZ")
+    os.environ["TZ"] = "America/Los_Angeles"
+    time.tzset()
+    try:
+        got = model_jobs.high_water_filter(spark, sf01).count()
+        got_late = series.late_load_report(spark, sf01).count()
+        assert got == sum(expected.values())
+        assert got_late == sum(late.values())
+    finally:
+        if old is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = old
+        time.tzset()
