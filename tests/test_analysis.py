@@ -90,6 +90,7 @@ def _union_find_groups(windows):
 
 
 def test_overlap_groups_match_union_find(spark):
+    # Made-up windows at random starts, plus a hand-made chain of touching ends.
     rng = random.Random(7)
     base = dt.datetime(2024, 1, 1)
     windows = []
@@ -107,6 +108,7 @@ def test_overlap_groups_match_union_find(spark):
 
 
 def test_lagged_correlation_matches_numpy(spark):
+    # Made-up hourly quake counts and views that echo them five hours later.
     rng = np.random.default_rng(3)
     hours = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=i) for i in range(400)]
     x = rng.poisson(0.3, len(hours)).astype(float)
@@ -147,6 +149,7 @@ def test_classifier_beats_majority_on_held_out_quakes(spark):
 
 
 def test_forecast_uses_hour_of_day_profile_and_skips_quake_hours(spark):
+    # A made-up article whose views follow the hour of day.
     base = dt.datetime(2024, 3, 1)
     series = []
     for i in range(24 * 40):

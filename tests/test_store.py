@@ -11,6 +11,7 @@ SCHEMA = "event_id string, hour_ts timestamp, views bigint"
 
 
 def _rows(spark, rows):
+    # Rows below are made up for the tests.
     return spark.createDataFrame(rows, SCHEMA)
 
 
