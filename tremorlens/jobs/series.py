@@ -32,3 +32,8 @@ def late_load_report(spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOF
     """Per article: rows an hour-based high-water cursor skips because they came late."""
     pulls = common.pulls(spark, root, ["project", "article", "hour_ts", "views", "ingest_time"])
     return series.late_loads(pulls, cutoff, series.high_water_mark(pulls, cutoff))
+
+
+def access_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Series hours whose all-access views differ from desktop plus mobile-web views."""
+    return series.access_consistency(common.pulls(spark, root, series.SERIES_KEY + ["views", "ingest_time"]))

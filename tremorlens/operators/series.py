@@ -120,3 +120,33 @@ def late_loads(pulls: DataFrame, cutoff, mark) -> DataFrame:
         F.min("hour_ts").alias("first_hour"),
         F.max("hour_ts").alias("last_hour"),
     )
+
+
+def access_consistency(pulls: DataFrame) -> DataFrame:
+    """Per series hour: all-access views against desktop plus mobile-web views.
+
+    Access values overlap ('all-access' includes the others), so the two
+    should agree.  The latest load of each series key is used, so repeated
+    pulls do not inflate either side.  One row per (project, article,
+    hour_ts, agent) that has an all-access value and at least one part.
+    """
+    latest = series_dedup(pulls)
+    access = F.col("access")
+    sums = latest.groupBy("project", "article", "hour_ts", "agent").agg(
+        F.sum(F.when(access == "all-access", F.col("views"))).alias("all_access_views"),
+        F.sum(F.when(access == "desktop", F.col("views"))).alias("desktop_views"),
+        F.sum(F.when(access == "mobile-web", F.col("views"))).alias("mobile_web_views"),
+        F.count_if(access == "all-access").alias("_all"),
+        F.count_if(access.isin("desktop", "mobile-web")).alias("_parts"),
+    )
+    parts = F.coalesce(F.col("desktop_views"), F.lit(0)) + F.coalesce(F.col("mobile_web_views"), F.lit(0))
+    return sums.filter((F.col("_all") > 0) & (F.col("_parts") > 0)).select(
+        "project",
+        "article",
+        "hour_ts",
+        "agent",
+        "all_access_views",
+        "desktop_views",
+        "mobile_web_views",
+        (F.col("all_access_views") - parts).alias("difference"),
+    )
