@@ -37,3 +37,11 @@ def late_load_report(spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOF
 def access_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     """Series hours whose all-access views differ from desktop plus mobile-web views."""
     return series.access_consistency(common.pulls(spark, root, series.SERIES_KEY + ["views", "ingest_time"]))
+
+
+def watchlist_pull_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per watched title: observed and missing hours of user pulls over the whole pull span."""
+    from tremorlens.sources.landed import read_table
+
+    pulls = common.pulls(spark, root, ["project", "article", "hour_ts", "agent"])
+    return series.watch_coverage(pulls, read_table(spark, root, "watchlist", ["project", "article"]))

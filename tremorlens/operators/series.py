@@ -150,3 +150,36 @@ def access_consistency(pulls: DataFrame) -> DataFrame:
         "mobile_web_views",
         (F.col("all_access_views") - parts).alias("difference"),
     )
+
+
+def watch_coverage(pulls: DataFrame, watchlist: DataFrame, agent: str = "user") -> DataFrame:
+    """Per watched title: how many hours of the whole pull span carry a row for it.
+
+    The span runs from the least to the greatest hour_ts of all pulls.  A
+    watched title with no rows at all still gets a row (0 observed hours),
+    which is exactly the case a per-article gap report cannot show.
+    """
+    titles = watchlist.select("project", "article").distinct()
+    # The span is two scalars, carried as epoch microseconds.
+    lo, hi = pulls.agg(F.unix_micros(F.min("hour_ts")), F.unix_micros(F.max("hour_ts"))).first()
+    seen = (
+        agent_filter(pulls, agent)
+        .join(titles, ["project", "article"], "left_semi")
+        .groupBy("project", "article")
+        .agg(F.count_distinct("hour_ts").alias("observed_hours"), F.max("hour_ts").alias("last_seen_hour"))
+    )
+    start = timestamp_from_micros(lo) if lo is not None else F.lit(None).cast("timestamp")
+    end = timestamp_from_micros(hi) if hi is not None else F.lit(None).cast("timestamp")
+    out = titles.join(seen, ["project", "article"], "left").withColumn("span_start", start).withColumn("span_end", end)
+    expected = (hours_between(F.col("span_start"), F.col("span_end")) + 1).alias("span_hours")
+    observed = F.coalesce(F.col("observed_hours"), F.lit(0)).cast("bigint")
+    return out.select(
+        "project",
+        "article",
+        "span_start",
+        "span_end",
+        expected,
+        observed.alias("observed_hours"),
+        (expected - observed).alias("missing_hours"),
+        "last_seen_hour",
+    )
