@@ -5,9 +5,10 @@ Each function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tremorlens.llm import bpe, counting, packing
+from tremorlens.llm import bpe, counting, language, packing, quality, shingles, toxicity, vectors
 from tremorlens.llm.vocabulary import BYTE_LEVEL_FILE, WORD_END_FILE, tokenizer_text
 from tremorlens.sources.landed import read_table
 
@@ -29,3 +30,48 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is over the limit of one context."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     return counting.count_tokens(docs, tokenizer_text(spark, BYTE_LEVEL_FILE), limit=MAX_TOKENS).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document; the network learns from two of three folds."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    model = language.fit_language(docs.where(~held_out))
+    return language.predict_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document; the classifier learns labels from two of three folds."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    model = quality.fit_quality(docs.where(~held_out), read_table(spark, root, "labels", ["doc_id", "quality"]))
+    return quality.score_quality(docs.withColumn("held_out", held_out), model).drop("text")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document; the dictionaries come from four of five folds."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels", ["doc_id", "toxic"]).where(~held_out))
+    return toxicity.score_toxicity(docs.withColumn("held_out", held_out), model).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 0.8 of their five-word shingles."""
+    return shingles.near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, out of all others."""
+    rows = read_table(spark, root, "embeddings", ["vec_id", "embedding"])
+    return vectors.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of one label with a cosine of at least 0.98, in groups of which one vector stays."""
+    return vectors.near_duplicate_vectors(read_table(spark, root, "embeddings", ["vec_id", "embedding", "label"]))
