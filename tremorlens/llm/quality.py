@@ -22,7 +22,8 @@ from tremorlens.llm.words import LETTER, NUMBER, OTHER, SPACE, blocks, char_clas
 STATISTICS = 12
 FEATURES = 256
 KERNEL_WIDTH = 3.0
-RIDGE = 1e-3
+# Counts as noise in the labels, so few labelled documents are not fitted too closely.
+RIDGE = 0.3
 
 
 def _piece_counts(parts: list[str]) -> np.ndarray:
@@ -135,7 +136,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
         return np.hstack([z.T @ z, z.T @ batch.column("y").to_numpy()[:, None]])
 
     both = _summed(rows, FEATURES + 2, equations)
-    ridge = RIDGE * first[0, 0] / FEATURES * np.eye(FEATURES + 1)
+    ridge = RIDGE * np.eye(FEATURES + 1)
     model = QualityModel(mean, scale, np.linalg.solve(both[:, :-1] + ridge, both[:, -1]))
     scored = with_computed(rows, "raw double", lambda b: [model.raw(_stats(b))])
     model.calibration = calibrated(scored, "raw", "y", -0.5, 1.5)
