@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import normalise
 from tremorlens.jobs import attention, common, models as model_jobs
 from tremorlens.operators.events import event_windows, events_latest
 from tremorlens.plans import models
-from tremorlens.sources.store import keyed_upsert
+from tremorlens.sources.store import TableStore, keyed_upsert
 
 
 @pytest.mark.parametrize("cutoff", [dt.datetime(2024, 2, 15), dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 11)])
@@ -133,3 +134,30 @@ def test_cursors_do_not_depend_on_the_machine_zone(spark, sf01):
         else:
             os.environ["TZ"] = old
         time.tzset()
+
+
+@pytest.mark.parametrize("stopped_at", ["events_latest", "event_windows"])
+def test_affected_refresh_runs_again_after_a_stop(spark, sf001, store, monkeypatch, stopped_at):
+    """A run that stops while it writes one of the tables and starts again equals a full build."""
+    raw, pulls = common.raw_events(spark, sf001), common.pulls(spark, sf001)
+    # A quake that moves by five days leaves stale rows behind unless its old window is known.
+    moved = raw.where(F.col("status") != "deleted").orderBy("event_id").limit(1)
+    later = [F.col(c) + F.expr("interval 5 days") if c == "event_time" else F.lit(dt.datetime(2024, 12, 1)).cast("timestamp").alias(c) if c in ("updated_time", "ingest_time") else F.col(c) for c in raw.columns]
+    revised = raw.unionByName(moved.select(*[c.alias(n) for c, n in zip(later, raw.columns)]))
+    models.full_build(store, raw, pulls)
+    write = TableStore.write_snapshot
+
+    def stop(self, df, layer, name, *args, **kwargs):
+        if name == stopped_at:
+            raise RuntimeError("stopped")
+        return write(self, df, layer, name, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "write_snapshot", stop)
+    with pytest.raises(RuntimeError):
+        models.affected_refresh(store, revised, pulls, dt.datetime(2024, 11, 1))
+    monkeypatch.setattr(TableStore, "write_snapshot", write)
+    again = models.affected_refresh(store, revised, pulls, dt.datetime(2024, 11, 1))
+    whole = models.full_build(TableStore(spark, f"{store.root}-whole"), revised, pulls)
+    for name in ("latest", "windows", "mart"):
+        assert normalise(getattr(again, name).collect()) == normalise(getattr(whole, name).collect())
+    assert again.aligned.count() == whole.aligned.count()

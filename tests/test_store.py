@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from tests.compare import normalise
@@ -52,3 +54,22 @@ def test_command_line_lists_every_job():
     for name in ("event_attention_spike", "dump_parse", "api_items_flatten", "affected_events_refresh", "spike_classifier"):
         assert name in jobs
     assert not any(name.startswith("_") for name in jobs)
+
+
+def test_write_after_a_failed_write(spark, store):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(3)
+    store.write_snapshot(rows, "raw", "t")
+    with pytest.raises(Exception, match="stopped midway"):
+        store.write_snapshot(rows.select(F.when(F.col("id") == 2, F.raise_error(F.lit("stopped midway"))).otherwise(F.col("id")).cast("bigint").alias("id")), "raw", "t")
+    assert store.read("raw", "t").count() == 3
+    store.write_snapshot(spark.range(5), "raw", "t")
+    assert store.read("raw", "t").count() == 5
+
+
+def test_partitioned_table_without_rows_keeps_its_columns(spark, store):
+    none = spark.createDataFrame([], "day string, n bigint")
+    assert store.write_snapshot(none, "raw", "t", partition_by=["day"]).columns == ["n", "day"]
+    store.append(spark.createDataFrame([("2024-01-01", 1)], none.schema), "raw", "t", partition_by=["day"])
+    assert [tuple(r) for r in store.read("raw", "t").collect()] == [(1, "2024-01-01")]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 DUMP_EDGE_CHARS = " \t\r\n"
 
 # An optionally signed run of ASCII decimal digits.
-SIGNED_DECIMAL = "^[+-]?[0-9]+$"
+SIGNED_DECIMAL = r"^[+-]?[0-9]+\z"
 
 
 def decode_utf8(raw: Column) -> Column:
@@ -59,3 +59,17 @@ def title_path_segment(title: Column) -> Column:
     encoded = F.replace(encoded, F.lit("+"), F.lit("%20"))
     encoded = F.replace(encoded, F.lit("*"), F.lit("%2A"))
     return F.replace(encoded, F.lit("%7E"), F.lit("~"))
+
+
+# Lifts the parser's default limit on the length of one string.
+LARGE_JSON = {"maxStringLen": str(2**31 - 1)}
+
+
+def is_json(text: Column) -> Column:
+    """True if the text is exactly one JSON value, however large; NULL text is not.
+
+    Inside brackets one value is an array of one element, while cut-off text,
+    text after the value and an empty text are not.
+    """
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", LARGE_JSON)
+    return F.coalesce(F.size(inside) == 1, F.lit(False))

@@ -249,20 +249,25 @@ def affected_refresh(
     affected = cut_lineage(affected)
     new_windows = windows_all.join(affected, "event_id", "left_semi")
     stale_windows = old_windows.join(affected, "event_id", "left_semi")
-    windows = store.write_snapshot(keyed_upsert(old_windows, new_windows, ["event_id"]), *WINDOWS)
 
     # Only the days an affected quake's old or new window touches change.
     table = aligned_table(store)
     days = sorted(set(window_days(new_windows)) | set(window_days(stale_windows)))
     kept = table.read(ALIGNED_SCHEMA, days).join(affected, "event_id", "left_anti")
-    fresh = event_pageview_alignment(new_windows, pulls).select(*ALIGNED_COLUMNS)
+    # The span of the affected windows, as literals that prune the pageview scan.
+    first, last = new_windows.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_end"))).first()
+    near = pulls.filter(F.col("hour_ts").between(F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0))))
+    fresh = event_pageview_alignment(new_windows, near).select(*ALIGNED_COLUMNS)
     table.replace_days(kept.unionByName(fresh), days, sort_within=["event_id"])
     aligned = read_aligned(store)
 
-    hourly = att.hourly_attention_from_aligned(aligned.join(affected, "event_id", "left_semi"))
+    touched = table.read(ALIGNED_SCHEMA, days).join(affected, "event_id", "left_semi")
+    hourly = att.hourly_attention_from_aligned(touched)
     recomputed = att.spike_mart(hourly, att.windows_as_events(new_windows), k, min_hours)
     old_mart = store.read(*MART)
     mart = store.write_snapshot(old_mart.join(affected, "event_id", "left_anti").unionByName(recomputed), *MART)
+    # Last, so a run that starts again after a stop still knows the old windows.
+    windows = store.write_snapshot(keyed_upsert(old_windows, new_windows, ["event_id"]), *WINDOWS)
     return ModelTables(latest, windows, aligned, mart)
 
 

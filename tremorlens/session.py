@@ -63,7 +63,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def new_id() -> str:
-    return uuid.uuid4().hex[:12]

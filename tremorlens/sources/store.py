@@ -13,10 +13,14 @@ assumed.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+SCHEMA_FILE = "schema.json"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -39,13 +43,29 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to record finished work)."""
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a marker file (used to record finished work), empty unless ``text`` is given."""
     fs, p, _ = _hadoop_fs(spark, path)
     out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
     out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """An unused version folder under ``path``; one left behind by a failed write is never taken again."""
+    taken = [int(c[1:]) for c in list_children(spark, path) if c.startswith("v") and c[1:].isdigit()]
+    return f"{path}/v{max(taken, default=0) + 1:06d}"
+
+
 @dataclass
 class TableStore:
     """Tables under ``root``/<layer>/<name>; ``root`` is a shared folder."""
@@ -81,7 +101,7 @@ class TableStore:
         current = self.current_path(layer, name)
         if current is None:
             return None
-        return self.spark.read.parquet(current)
+        return self._read_version(current)
 
     def write_snapshot(
         self,
@@ -92,11 +112,17 @@ class TableStore:
         sort_within: list[str] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next snapshot and return it read back."""
-        versions = self._versions(layer, name)
-        nxt = (versions[-1] + 1) if versions else 1
-        target = f"{self.path(layer, name)}/v{nxt:06d}"
+        target = next_version(self.spark, self.path(layer, name))
+        # A partitioned table without rows has no file to read the schema from.
+        last = partition_by or []
+        schema = StructType([f for f in df.schema if f.name not in last] + [df.schema[c] for c in last])
+        write_marker(self.spark, f"{target}-schema/{SCHEMA_FILE}", schema.json())
         _write(df, target, "error", partition_by, sort_within)
-        return self.spark.read.parquet(target)
+        return self._read_version(target)
+
+    def _read_version(self, path: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(read_marker(self.spark, f"{path}-schema/{SCHEMA_FILE}")))
+        return self.spark.read.schema(schema).parquet(path)
 
     def upsert(self, delta: DataFrame, layer: str, name: str, key: list[str]) -> DataFrame:
         """Replace rows whose key is in ``delta``, insert new keys, delete nothing."""
@@ -152,8 +178,7 @@ class TableStore:
         current = self.current_path(layer, name)
         if current is None:
             return
-        versions = self._versions(layer, name)
-        target = f"{self.path(layer, name)}/v{versions[-1] + 1:06d}"
+        target = next_version(self.spark, self.path(layer, name))
         write_marker(self.spark, f"{target}/_DROPPED")
         write_marker(self.spark, f"{target}/_SUCCESS")
 
@@ -171,16 +196,13 @@ class TableStore:
         return out
 
 
-def _write(df: DataFrame, target: str, mode: str, partition_by, sort_within, rebalance: bool = False) -> None:
+def _write(df: DataFrame, target: str, mode: str, partition_by, sort_within) -> None:
     out = df
     if partition_by:
         # Each task sorts its own rows by (partition, cluster) columns and
         # writes one file per partition value it holds: no shuffle.  Inputs
         # that arrive in load order (dump files, pulls) hold few partition
-        # values per task.  ``rebalance`` adds a shuffle that gathers each
-        # value into few tasks (splitting heavy ones) for scattered inputs.
-        if rebalance:
-            out = out.hint("rebalance", *partition_by)
+        # values per task.
         out = out.sortWithinPartitions(*partition_by, *(sort_within or []))
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
@@ -261,8 +283,7 @@ class DayPartitionedTable:
 
     def replace_days(self, rows: DataFrame, days: list[str], sort_within: list[str] | None = None) -> None:
         """Make ``rows`` the complete content of ``days`` (days without rows become empty)."""
-        versions = self._versions()
-        target = f"{self.path}/v{(versions[-1] + 1) if versions else 1:06d}"
+        target = next_version(self.spark, self.path)
         # Rebalance on the day before writing: the rows come out of a join
         # that multiplies them unevenly, and the shuffle gives every day a
         # few large files (adaptive execution splits heavy days over several
@@ -275,8 +296,3 @@ class DayPartitionedTable:
         for d in set(days) - written:
             write_marker(self.spark, f"{target}/{self.day_col}={d}/_EMPTY")
         write_marker(self.spark, f"{target}/_COMMITTED")
-
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """Distinct UTC days of ``rows`` (bounded by the time span)."""
-        day = F.date_format(F.col(self.time_col), "yyyy-MM-dd")
-        return sorted(r[0] for r in rows.select(day).distinct().collect() if r[0] is not None)
