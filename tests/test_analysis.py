@@ -148,25 +148,39 @@ def test_classifier_beats_majority_on_held_out_quakes(spark):
     assert test.accuracy > 0.85
 
 
-def test_forecast_uses_hour_of_day_profile_and_skips_quake_hours(spark):
-    # A made-up article whose views follow the hour of day.
+def test_forecast_follows_hour_of_day_and_skips_spikes(spark):
+    # Made-up article whose views follow the hour of day, with one inflated day near the end.
     base = dt.datetime(2024, 3, 1)
-    series = []
-    for i in range(24 * 40):
-        h = base + dt.timedelta(hours=i)
-        series.append(("en.wikipedia", "A", h, 10 + h.hour))
-    # A quake window in the middle carries inflated views that must not count.
-    quake = base + dt.timedelta(days=35)
-    series = [(p, a, h, v * (100 if abs((h - quake).total_seconds()) <= 72 * 3600 else 1)) for p, a, h, v in series]
+    hours = [base + dt.timedelta(hours=i) for i in range(24 * 40)]
+    spike = base + dt.timedelta(days=37)
+    series = [("en.wikipedia", "A", h, (10 + h.hour) * (100 if 0 <= (h - spike).total_seconds() < 86_400 else 1)) for h in hours]
+    series.append(("en.wikipedia", "B", base, None))
     s = spark.createDataFrame(series, "project string, article string, hour_ts timestamp, views bigint")
-    windows = spark.createDataFrame(
-        [("q", quake, quake - dt.timedelta(hours=72), quake + dt.timedelta(hours=72))],
-        "event_id string, event_time timestamp, window_start timestamp, window_end timestamp",
-    )
-    out = forecast.seasonal_forecast(forecast.quake_free_history(s, windows), horizon=72).collect()
+    out = forecast.seasonal_forecast(s).collect()
+    assert {r.forecast_hour for r in out} == {hours[-1] + dt.timedelta(hours=i) for i in range(1, 73)}
     assert len(out) == 72
-    for r in out:
-        assert r.forecast_views == 10 + r.forecast_hour.hour
+    assert all(r.forecast_views == 10 + r.forecast_hour.hour for r in out)
+
+
+def test_forecast_of_a_held_out_week_beats_repeating_the_last_day(spark, data_dir):
+    series = analysis.watched_hourly_views(spark, f"{data_dir}/sf0.1").where("views is not null").cache()
+    titles = {(r.project, r.article) for r in series.select("project", "article").distinct().collect()}
+    ahead = defaultdict(int)
+    for r in forecast.seasonal_forecast(series).collect():
+        ahead[(r.project, r.article)] += 1
+    assert ahead == dict.fromkeys(titles, 72)
+    views = {(r.project, r.article, r.hour_ts): r.views for r in series.collect()}
+    cut = max(h for _, _, h in views) - dt.timedelta(days=7)
+    errors, repeated = [], []
+    for r in forecast.seasonal_forecast(series.where(series.hour_ts <= cut), horizon=168).collect():
+        title, start = (r.project, r.article), r.forecast_hour - dt.timedelta(hours=r.hours_ahead)
+        before = views.get((*title, start + dt.timedelta(hours=(r.hours_ahead - 1) % 24 - 23)))
+        actual = views.get((*title, r.forecast_hour))
+        if actual is not None and before is not None:
+            errors.append(abs(r.forecast_views - actual))
+            repeated.append(abs(before - actual))
+    assert len(errors) > 100
+    assert sum(errors) < sum(repeated)
 
 
 def test_spike_rate_and_fit_on_mart(spark, sf01):

@@ -50,23 +50,36 @@ def test_top_titles_limit_runs_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-def test_salted_shuffle_join_equals_broadcast_join(spark, sf01):
+def test_shuffled_alignment_equals_broadcast_alignment(spark, sf001):
     from tests.compare import normalise
 
-    windows, pulls = common.windows(spark, sf01), common.pulls(spark, sf01)
-    broadcast = event_pageview_alignment(windows, pulls)
-    salted = event_pageview_alignment(windows, pulls, broadcast_rows=0)
-    plan = _all_plans(salted)
-    assert "BroadcastHashJoin" not in plan.split("Scan parquet")[0] or "_salt" in plan
-    assert normalise(salted.collect()) == normalise(broadcast.collect())
-
-
-def test_partitioned_writes_rebalance_without_sampling(spark, sf001, tmp_path):
-    from tremorlens.sources.store import TableStore
-
-    store = TableStore(spark, str(tmp_path / "t"))
-    rows = dumps.partitioned_raw_write(spark, sf001)
-    assert rows.count() == dumps.project_prefix_filter(spark, sf001).count()
-    files = rows.inputFiles()
-    assert all("/date=" in f for f in files)
-    del store
+    windows, pulls = common.windows(spark, sf001), common.pulls(spark, sf001)
+    broadcast = normalise(event_pageview_alignment(windows, pulls).collect())
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        shuffled = event_pageview_alignment(windows, pulls)
+        assert "SortMergeJoin" in _plan(shuffled)
+        assert normalise(shuffled.collect()) == broadcast
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+
+
+def test_files_of_a_partition_hold_separate_sorted_ranges(spark, store):
+    rows = spark.range(0, 20_000, 1, 7).selectExpr("id % 2 as day", "lpad(string(id * 7919 % 20000), 5, '0') as article")
+    # So few rows would otherwise be merged into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = store.write_snapshot(rows, "raw", "t", partition_by=["day"], sort_within=["article"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = table.selectExpr("day", "article", "_metadata.file_path as path").collect()
+    held = {}
+    for r in files:
+        held.setdefault((r.day, r.path), []).append(r.article)
+    assert all(articles == sorted(articles) for articles in held.values())
+    ranges = sorted((day, min(a), max(a)) for (day, _), a in held.items())
+    assert len(ranges) > 2
+    assert all(x[0] != y[0] or x[2] < y[1] for x, y in zip(ranges, ranges[1:]))

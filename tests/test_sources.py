@@ -360,6 +360,27 @@ def test_gzip_dump_files_round_trip(spark, tmp_path):
     assert both.filter(F.col("file_name").isNull()).count() == 0
 
 
+def test_dump_files_of_a_folder_are_appended_to_an_existing_table(spark, tmp_path):
+    import gzip
+
+    # Made-up manifest and dump files; the second listed file has not arrived yet.
+    names = ["pageviews-20190706-030000.gz", "pageviews-20190706-040000.gz"]
+    manifest = [(1, "m", "http://dumps/", names)]
+    spark.createDataFrame(manifest, "manifest_id bigint, manifest_name string, base_url string, files array<string>").write.parquet(str(tmp_path / "dump_manifests.parquet"))
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / names[0]).write_bytes(gzip.compress(b"de A 1 0\n"))
+    (folder / "pageviews-20190706-050000.gz").write_bytes(gzip.compress(b"de Unlisted 9 0\n"))
+
+    def load():
+        rows = dumps.dump_manifest_ingest(spark, str(tmp_path), 1, tables=str(tmp_path / "tables"), dump_folder=str(folder)).collect()
+        return sorted((r.article, r.views, r.hour) for r in rows)
+
+    assert load() == [("A", 1, 3)]
+    (folder / names[1]).write_bytes(gzip.compress(b"de B 2 0\n"))
+    assert load() == [("A", 1, 3), ("A", 1, 3), ("B", 2, 4)]
+
+
 def test_publish_as_view_or_table(spark, store):
     df = spark.createDataFrame([(1,)], "x int")
     store.publish(df, "mart", "demo", as_view=True)

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Hourly dump file names: 'pageviews-' YYYYMMDD '-' HH '0000.gz', anything may follow.
-DUMP_NAME_PATTERN = r"^pageviews-([0-9]{8})-([0-9]{2})0000\.gz"
+DUMP_NAME_PATTERN = r"^pageviews-[0-9]{8}-[0-9]{2}0000\.gz"
 
 
 def dump_name_parts(name: Column) -> tuple[Column, Column, Column]:
@@ -20,13 +20,9 @@ def dump_name_parts(name: Column) -> tuple[Column, Column, Column]:
     Valid names start with the pattern above, carry a real calendar date and
     an hour from 00 to 23.  Invalid names give NULL date and hour.
     """
-    day_text = F.regexp_extract(name, DUMP_NAME_PATTERN, 1)
-    hour_text = F.regexp_extract(name, DUMP_NAME_PATTERN, 2)
-    day = F.to_date(F.try_to_timestamp(day_text, F.lit("yyyyMMdd")))
-    day = F.when(F.length(day_text) == 8, day)
-    hour = hour_text.try_cast("bigint")
-    valid = day.isNotNull() & hour.between(0, 23)
-    valid = F.coalesce(valid, F.lit(False))
+    day = F.concat_ws("-", F.substring(name, 11, 4), F.substring(name, 15, 2), F.substring(name, 17, 2)).try_cast("date")
+    hour = F.substring(name, 20, 2).try_cast("bigint")
+    valid = F.coalesce(name.rlike(DUMP_NAME_PATTERN) & day.isNotNull() & hour.between(0, 23), F.lit(False))
     return (
         F.when(valid, day),
         F.when(valid, hour),

@@ -65,16 +65,19 @@ def spike_classifier(spark: SparkSession, root: str) -> DataFrame:
     return learning.train_and_score(features)
 
 
-def hourly_views_forecast(spark: SparkSession, root: str, horizon: int = 72) -> DataFrame:
-    """Next 72 hours of each watched article's user views, as the no-quake baseline."""
-    from tremorlens.operators import forecast
+def watched_hourly_views(spark: SparkSession, root: str) -> DataFrame:
+    """User views of each watched article and hour over all kinds of access, from the latest load."""
     from tremorlens.operators.series import series_dedup
     from tremorlens.sources.landed import read_table
 
     pulls = common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"])
-    watched = read_table(spark, root, "watchlist", ["project", "article"]).distinct()
-    rows = pulls.join(watched, ["project", "article"], "left_semi")
-    deduped = series_dedup(rows).filter((F.col("agent") == "user") & (F.col("access") == "all-access"))
-    series = deduped.groupBy("project", "article", "hour_ts").agg(F.sum("views").alias("views"))
-    history = forecast.quake_free_history(series, common.windows(spark, root))
-    return forecast.seasonal_forecast(history, horizon)
+    watched = read_table(spark, root, "watchlist", ["project", "article"])
+    rows = pulls.where("agent = 'user' and access = 'all-access'").join(watched, ["project", "article"], "left_semi")
+    return series_dedup(rows).select("project", "article", "hour_ts", "views")
+
+
+def hourly_views_forecast(spark: SparkSession, root: str, horizon: int = 72) -> DataFrame:
+    """Next 72 hours of each watched article's user views, as the no-quake baseline."""
+    from tremorlens.operators import forecast
+
+    return forecast.seasonal_forecast(watched_hourly_views(spark, root), horizon)

@@ -33,13 +33,13 @@ def latest_revision(spark: SparkSession, root: str) -> DataFrame:
 
 def events_latest_build(spark: SparkSession, root: str) -> DataFrame:
     """Staged latest-events table, written as a keyed table and checked."""
-    store = common.new_store(spark, "events_latest")
+    store = common.table_store(spark, "events_latest")
     return publish_checked(store, common.latest(spark, root), "stage", "events_latest", ["event_id", "event_time"], ["event_id"])
 
 
 def event_windows_build(spark: SparkSession, root: str) -> DataFrame:
     """Staged windows table (72 hours each side), keyed and checked."""
-    store = common.new_store(spark, "event_windows")
+    store = common.table_store(spark, "event_windows")
     return publish_checked(
         store, common.windows(spark, root), "stage", "event_windows", ["event_id", "window_start", "window_end"], ["event_id"]
     )
@@ -47,7 +47,7 @@ def event_windows_build(spark: SparkSession, root: str) -> DataFrame:
 
 def event_pageview_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Every pageview row attached to every covering window, stored by day."""
-    store = common.new_store(spark, "event_pageview_window")
+    store = common.table_store(spark, "event_pageview_window")
     windows = common.windows(spark, root)
     stored = build_aligned_table(store, align_rows(windows, common.pulls(spark, root)), windows)
     report_failures(
@@ -128,7 +128,7 @@ def event_attention_spike(spark: SparkSession, root: str, k: float = 3.0, min_ho
     The mart is written as a keyed table and checked (not-null, unique
     event_id); the rows returned are the stored ones.
     """
-    store = common.new_store(spark, "event_attention_spike")
+    store = common.table_store(spark, "event_attention_spike")
     mart = spike_mart(spark, root, k, min_hours)
     return publish_checked(store, mart, "mart", "event_attention_spike", MART_NOT_NULL, ["event_id"])
 

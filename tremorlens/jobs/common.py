@@ -45,7 +45,7 @@ def windows(spark: SparkSession, root: str) -> DataFrame:
     return event_windows(latest(spark, root))
 
 
-def new_store(spark: SparkSession, job: str) -> TableStore:
-    """A table store in a new folder for one run of ``job``."""
+def table_store(spark: SparkSession, job: str, tables: str | None = None) -> TableStore:
+    """The table store in the folder ``tables``; without one, a new store for one run of ``job``."""
     use_utc(spark)
-    return TableStore(spark, run_dir(spark, job))
+    return TableStore(spark, tables or run_dir(spark, job))

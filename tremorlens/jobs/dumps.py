@@ -92,18 +92,29 @@ def top_articles_per_dump_hour(spark: SparkSession, root: str, n: int = 10) -> D
 
 
 def dump_manifest_ingest(
-    spark: SparkSession, root: str, manifest_id: int | None = None, ingested_at=None, keep_en: bool = False
+    spark: SparkSession,
+    root: str,
+    manifest_id: int | None = None,
+    ingested_at=None,
+    keep_en: bool = False,
+    tables: str | None = None,
+    dump_folder: str | None = None,
 ) -> DataFrame:
     """Append one manifest's well-formed lines to the raw pageviews table.
 
+    The table lies in the folder ``tables`` and keeps its earlier loads; by
+    default each run has a new one.  The lines come from the landed line
+    table or, with ``dump_folder``, from the ``.gz`` files in that folder.
     Every listed name is validated before anything is written.  The rows are
     stored partitioned by date and clustered by project and article; the
     rows returned are those read back from the table.
     """
     manifest_id = manifest_id if manifest_id is not None else _manifest_id(spark, root, MAIN_MANIFEST_NAME)
-    rows = dump_loads.manifest_rows(_manifests(spark, root), _lines(spark, root), manifest_id, keep_en)
+    manifests = _manifests(spark, root)
+    lines = dump_loads.listed_file_lines(manifests, manifest_id, dump_folder) if dump_folder else _lines(spark, root)
+    rows = dump_loads.manifest_rows(manifests, lines, manifest_id, keep_en)
     rows = dump_loads.with_ingested_at(rows, ingested_at or dump_loads.utc_now())
-    store = common.new_store(spark, "raw_pageviews")
+    store = common.table_store(spark, "raw_pageviews", tables)
     store.append(rows, "raw", "raw_pageviews", partition_by=["date"], sort_within=["project", "article"])
     return store.read_appended("raw", "raw_pageviews").select(*dumps.RAW_PAGEVIEW_COLUMNS)
 
@@ -135,7 +146,7 @@ def watchlist_dump_series(spark: SparkSession, root: str, manifest_id: int | Non
     """
     manifest_id = manifest_id if manifest_id is not None else _manifest_id(spark, root, MAIN_MANIFEST_NAME)
     rows = dump_loads.manifest_rows(_manifests(spark, root), _lines(spark, root), manifest_id, keep_en=True)
-    store = common.new_store(spark, "watchlist_dump_series")
+    store = common.table_store(spark, "watchlist_dump_series")
     store.append(dump_loads.with_ingested_at(rows, dump_loads.utc_now()), "raw", "raw_pageviews", ["date"], ["project", "article"])
     raw = store.read_appended("raw", "raw_pageviews")
     series = dumps.title_hourly_views(dumps.watched(raw, _watchlist(spark, root), project="en.wikipedia"))
@@ -146,7 +157,7 @@ def partitioned_raw_write(spark: SparkSession, root: str, ingested_at=None) -> D
     """Parsed non-English rows stored partitioned by date, clustered by project, article."""
     rows = dumps.prefix_filter(_parsed(spark, root)).drop("file_name")
     rows = dump_loads.with_ingested_at(rows, ingested_at or dump_loads.utc_now())
-    store = common.new_store(spark, "partitioned_raw_write")
+    store = common.table_store(spark, "partitioned_raw_write")
     return store.write_snapshot(rows, "raw", "raw_pageviews", partition_by=["date"], sort_within=["project", "article"]).select(
         *dumps.RAW_PAGEVIEW_COLUMNS
     )
@@ -159,7 +170,7 @@ def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     the table exists afterwards and how many rows it holds; the loads parse
     every landed dump line.
     """
-    store = common.new_store(spark, "table_lifecycle")
+    store = common.table_store(spark, "table_lifecycle")
     layer, name = "raw", "raw_pageviews"
     schema = "project string, article string, views bigint, date date, hour bigint, ingested_at timestamp"
     rows = dump_loads.with_ingested_at(dumps.prefix_filter(_parsed(spark, root)).drop("file_name"), dump_loads.utc_now())

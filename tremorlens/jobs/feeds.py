@@ -27,10 +27,10 @@ def api_items_flatten(spark: SparkSession, root: str) -> DataFrame:
     return api.flatten_items(_bodies(spark, root))
 
 
-def api_pageview_ingest(spark: SparkSession, root: str) -> DataFrame:
+def api_pageview_ingest(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Append flattened items to the raw pageviews table; quarantine rejected bodies."""
     bodies = _bodies(spark, root)
-    store = common.new_store(spark, "api_pageview_ingest")
+    store = common.table_store(spark, "api_pageview_ingest", tables)
     store.append(api.rejected(bodies), "raw", "api_quarantine")
     store.append(api.flatten_items(bodies).select(*api.FLAT_COLUMNS), "raw", "pageview_pulls")
     return store.read_appended("raw", "pageview_pulls").select(*api.FLAT_COLUMNS)
@@ -58,10 +58,10 @@ def geojson_flatten(spark: SparkSession, root: str) -> DataFrame:
     return feed.flatten_features(_docs(spark, root))
 
 
-def quake_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+def quake_feed_ingest(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Append flattened features to the raw quake events table; quarantine rejected documents."""
     docs = _docs(spark, root)
-    store = common.new_store(spark, "quake_feed_ingest")
+    store = common.table_store(spark, "quake_feed_ingest", tables)
     store.append(feed.rejected(docs), "raw", "quake_feed_quarantine")
     store.append(feed.flatten_features(docs).select(*RAW_EVENT_COLUMNS), "raw", "quake_events_raw")
     return store.read_appended("raw", "quake_events_raw").select(*RAW_EVENT_COLUMNS)

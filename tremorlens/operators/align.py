@@ -8,11 +8,8 @@ exact ``between`` stays as a residual condition.  A row belongs to exactly
 one hour bucket, so nothing is duplicated, and the join is an ordinary
 equi-join that Catalyst can broadcast or shuffle.
 
-The expanded windows are broadcast only after their row count has been
-checked against a bound.  Larger window sets fall back to a shuffled join
-on (hour, salt): every pageview row gets one of ``SALT_BUCKETS`` salts from
-a hash of its own columns and every expanded window is repeated once per
-salt, so one busy hour is spread over many tasks instead of one.
+Adaptive execution broadcasts whichever side turns out small and splits busy
+hours over several tasks where neither is.
 """
 
 from __future__ import annotations
@@ -22,12 +19,6 @@ from pyspark.sql import functions as F
 
 from tremorlens.functions.times import hours_between
 
-# Expanded window rows that may be broadcast (about 80 bytes each).
-BROADCAST_BUCKET_ROWS = 500_000
-
-# Salts per hour bucket when the expanded windows are too large to broadcast.
-SALT_BUCKETS = 32
-
 ALIGNED_COLUMNS = [
     "event_id",
     "event_time",
@@ -56,70 +47,39 @@ def window_hour_buckets(windows: DataFrame) -> DataFrame:
     )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
-
-    The count is a separate, cheap job over the small side; the large side
-    is never touched by it.
-    """
-    return df.count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def covered_hours(windows: DataFrame) -> DataFrame:
     """Distinct UTC hour buckets touched by any window (bounded by the time span)."""
     return window_hour_buckets(windows).select("_bucket").distinct()
 
 
-def restrict_to_windows(rows: DataFrame, windows: DataFrame, time_col: str = "hour_ts", max_hours: int = 1_000_000) -> DataFrame:
+def restrict_to_windows(rows: DataFrame, windows: DataFrame, time_col: str = "hour_ts") -> DataFrame:
     """Keep rows whose hour bucket some window touches, before any shuffle.
 
     A left-semi join on the hour bucket against the distinct covered hours
-    (broadcast within a checked bound) drops rows no window can use, so
+    drops rows no window can use, so
     later deduplication and aggregation shuffle only the useful part.  The
     exact window bounds are still applied by the range join afterwards.
     """
-    hours = bounded_broadcast(covered_hours(windows), max_hours)
     keyed = rows.withColumn("_bucket", F.date_trunc("hour", F.col(time_col)))
-    return keyed.join(hours, on="_bucket", how="left_semi").drop("_bucket")
+    return keyed.join(covered_hours(windows), on="_bucket", how="left_semi").drop("_bucket")
 
 
-def windows_join(
-    windows: DataFrame,
-    rows: DataFrame,
-    time_col: str = "hour_ts",
-    broadcast_rows: int | None = BROADCAST_BUCKET_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
+def windows_join(windows: DataFrame, rows: DataFrame, time_col: str = "hour_ts") -> DataFrame:
     """Pairs of (window, row) with window_start <= row time <= window_end.
 
     Output keeps the row's columns and adds event_id, event_time and the
     signed whole-hour offset ``hours_from_event`` (truncated toward zero).
-    ``broadcast_rows=None`` leaves the strategy to the optimizer (use it when
-    both sides are already small aggregates).
     """
     buckets = window_hour_buckets(windows)
     t = F.col(time_col)
     keyed = rows.filter(t.isNotNull()).withColumn("_bucket", F.date_trunc("hour", t))
-    keys = ["_bucket"]
-    if broadcast_rows is not None:
-        if fits_broadcast(buckets, broadcast_rows):
-            buckets = F.broadcast(buckets)
-        else:
-            keys = ["_bucket", "_salt"]
-            keyed = keyed.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)))
-            buckets = buckets.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))))
-    joined = keyed.join(buckets, on=keys, how="inner").filter((t >= F.col("window_start")) & (t <= F.col("window_end")))
-    return joined.drop(*keys, "window_start", "window_end").withColumn(
+    joined = keyed.join(buckets, on="_bucket", how="inner").filter((t >= F.col("window_start")) & (t <= F.col("window_end")))
+    return joined.drop("_bucket", "window_start", "window_end").withColumn(
         "hours_from_event", hours_between(F.col("event_time"), t)
     )
 
 
-def event_pageview_alignment(windows: DataFrame, pulls: DataFrame, broadcast_rows: int | None = BROADCAST_BUCKET_ROWS) -> DataFrame:
+def event_pageview_alignment(windows: DataFrame, pulls: DataFrame) -> DataFrame:
     """Every pageview row attached to every window covering its hour (all agents)."""
     rows = pulls.select("hour_ts", "project", "article", "views", "agent", "access")
-    return windows_join(windows, rows, broadcast_rows=broadcast_rows).select(*ALIGNED_COLUMNS)
+    return windows_join(windows, rows).select(*ALIGNED_COLUMNS)

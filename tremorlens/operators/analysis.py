@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlens.operators.align import bounded_broadcast
-
-# Per-day summaries of the overlap sweep that may be broadcast.
-MAX_DAYS = 1_000_000
-
 
 def spike_rate_by_band(mart: DataFrame) -> DataFrame:
     """Share of quakes with a spike per whole-magnitude band (NULL magnitude: NULL band)."""
@@ -135,7 +130,7 @@ def overlap_groups(windows: DataFrame) -> DataFrame:
     day_order = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_prev_end_before_day", F.max("_day_end").over(day_order))
     prev_end = F.greatest(F.col("_prev_end_in_day"), F.col("_prev_end_before_day"))
-    starts = w.join(bounded_broadcast(days.select("_day", "_prev_end_before_day"), MAX_DAYS), "_day").withColumn(
+    starts = w.join(days.select("_day", "_prev_end_before_day"), "_day").withColumn(
         "_new", (prev_end.isNull() | (F.col("window_start") > prev_end)).cast("int")
     )
     new_per_day = starts.groupBy("_day").agg(F.sum("_new").alias("_day_new"))
@@ -143,7 +138,7 @@ def overlap_groups(windows: DataFrame) -> DataFrame:
         "_new_before_day", F.coalesce(F.sum("_day_new").over(day_order), F.lit(0))
     )
     cum = Window.partitionBy("_day").orderBy("window_start", "event_id").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = starts.join(bounded_broadcast(new_per_day.select("_day", "_new_before_day"), MAX_DAYS), "_day").withColumn(
+    numbered = starts.join(new_per_day.select("_day", "_new_before_day"), "_day").withColumn(
         "_group", F.col("_new_before_day") + F.sum("_new").over(cum)
     )
     groups = numbered.groupBy("_group").agg(

@@ -75,7 +75,7 @@ def hourly_attention_from_series(windows: DataFrame, series: DataFrame) -> DataF
     Both inputs are small aggregates, so the join strategy is left to
     adaptive execution, which broadcasts the smaller side at run time.
     """
-    return windows_join(windows, series, broadcast_rows=None).select(*HOURLY_COLUMNS)
+    return windows_join(windows, series).select(*HOURLY_COLUMNS)
 
 
 def hourly_attention_from_aligned(aligned: DataFrame, agent: str = "user") -> DataFrame:

@@ -128,7 +128,8 @@ def access_consistency(pulls: DataFrame) -> DataFrame:
     Access values overlap ('all-access' includes the others), so the two
     should agree.  The latest load of each series key is used, so repeated
     pulls do not inflate either side.  One row per (project, article,
-    hour_ts, agent) that has an all-access value and at least one part.
+    hour_ts, agent) that has all three values; with one part missing, a
+    difference would only show that it was not pulled.
     """
     latest = series_dedup(pulls)
     access = F.col("access")
@@ -136,11 +137,10 @@ def access_consistency(pulls: DataFrame) -> DataFrame:
         F.sum(F.when(access == "all-access", F.col("views"))).alias("all_access_views"),
         F.sum(F.when(access == "desktop", F.col("views"))).alias("desktop_views"),
         F.sum(F.when(access == "mobile-web", F.col("views"))).alias("mobile_web_views"),
-        F.count_if(access == "all-access").alias("_all"),
-        F.count_if(access.isin("desktop", "mobile-web")).alias("_parts"),
+        F.count_distinct(F.when(access.isin("all-access", "desktop", "mobile-web"), access)).alias("_values"),
     )
     parts = F.coalesce(F.col("desktop_views"), F.lit(0)) + F.coalesce(F.col("mobile_web_views"), F.lit(0))
-    return sums.filter((F.col("_all") > 0) & (F.col("_parts") > 0)).select(
+    return sums.filter("_values = 3").select(
         "project",
         "article",
         "hour_ts",

@@ -16,12 +16,8 @@ from pyspark.sql import functions as F
 from tremorlens.functions.text import decode_utf8, dump_tokens, strict_long
 from tremorlens.functions.times import dump_name_parts
 
-PARSED_COLUMNS = ["file_name", "project", "article", "views", "date", "hour"]
 RAW_PAGEVIEW_COLUMNS = ["project", "article", "views", "date", "hour", "ingested_at"]
 
-# Distinct dump file names that may be broadcast (one per landed hourly file).
-MAX_BROADCAST_FILE_NAMES = 1_000_000
-
 
 def decode_lines(dump_lines: DataFrame) -> DataFrame:
     """(file_name, line) with the bytes decoded as UTF-8, nothing else changed."""
@@ -48,15 +44,9 @@ def well_formed_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parsed rows of decoded lines: project, article, views, file date and hour.
-
-    The file name is parsed once per distinct name, not once per line: the
-    distinct names (one per landed dump file) are parsed and joined back,
-    broadcast within a checked bound.
-    """
-    from tremorlens.operators.align import bounded_broadcast
-
-    rows = (
+    """Parsed rows of decoded lines: project, article, views, file date and hour."""
+    day, hour, _ = dump_name_parts(F.col("file_name"))
+    return (
         _tokenized(lines)
         .filter(F.col("_views").isNotNull())
         .select(
@@ -64,11 +54,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             F.get(F.col("_t"), 0).alias("project"),
             F.get(F.col("_t"), 1).alias("article"),
             F.col("_views").alias("views"),
+            day.alias("date"),
+            hour.alias("hour"),
         )
     )
-    names = file_calendar(lines.select("file_name").distinct()).select("file_name", "date", "hour")
-    names = bounded_broadcast(names, MAX_BROADCAST_FILE_NAMES)
-    return rows.join(names, on="file_name", how="left").select(*PARSED_COLUMNS)
 
 
 def prefix_filter(rows: DataFrame, prefix: str = "en", keep: bool = False) -> DataFrame:
@@ -125,16 +114,12 @@ def listed_names(manifests: DataFrame, manifest_id: int) -> DataFrame:
 def watched(rows: DataFrame, watchlist: DataFrame, project: str | None = None) -> DataFrame:
     """Rows whose exact (project, article) the watchlist lists; a repeated entry counts once.
 
-    A left-semi join never multiplies rows.  The watchlist is broadcast only
-    within a checked size.
+    A left-semi join never multiplies rows.
     """
-    from tremorlens.operators.align import bounded_broadcast
-
     titles = watchlist.select("project", "article")
     if project is not None:
         titles = titles.filter(F.col("project") == F.lit(project))
         rows = rows.filter(F.col("project") == F.lit(project))
-    titles = bounded_broadcast(titles.distinct(), 1_000_000)
     return rows.join(titles, on=["project", "article"], how="left_semi").select(*rows.columns)
 
 

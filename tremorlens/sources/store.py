@@ -199,11 +199,10 @@ class TableStore:
 def _write(df: DataFrame, target: str, mode: str, partition_by, sort_within) -> None:
     out = df
     if partition_by:
-        # Each task sorts its own rows by (partition, cluster) columns and
-        # writes one file per partition value it holds: no shuffle.  Inputs
-        # that arrive in load order (dump files, pulls) hold few partition
-        # values per task.
-        out = out.sortWithinPartitions(*partition_by, *(sort_within or []))
+        # Ranges of (partition, cluster) columns go to one task each, so the
+        # files of a partition hold separate ranges, each file sorted.
+        order = [*partition_by, *(sort_within or [])]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode(mode)
