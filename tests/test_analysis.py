@@ -132,10 +132,12 @@ def test_classifier_beats_majority_on_held_out_quakes(spark):
     for i in range(600):
         mag = rng.uniform(1.0, 7.0)
         spike = (mag > 4.0) != (rng.random() < 0.05)
-        rows.append((f"q{i}", mag, rng.uniform(0, 30), rng.uniform(0, 500), spike, "ml", f"{i} km N of X, Region {i % 4}"))
+        when = dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i)
+        rows.append((f"q{i}", when, mag, rng.uniform(0, 30), rng.uniform(0, 500), rng.uniform(0, 50), spike, "ml", f"{i} km N of X, Region {i % 4}"))
     mart = spark.createDataFrame(
         rows,
-        "event_id string, magnitude double, depth_km double, baseline_avg_views_per_hour double, spike_detected boolean, "
+        "event_id string, event_time timestamp, magnitude double, depth_km double, baseline_avg_views_per_hour double, "
+        "baseline_stddev_views_per_hour double, spike_detected boolean, "
         "magnitude_type string, place_description string",
     )
     feats = learning.classifier_features(mart.drop("magnitude_type", "place_description"), mart)

@@ -43,10 +43,22 @@ def test_day_partitions_are_replaced_one_by_one(spark, tmp_path):
     table.replace_days(_rows(spark, [("b2", d2, 20)]), ["2024-01-02", "2024-01-03"])
     got = sorted((r.event_id, r.views) for r in table.read(SCHEMA).collect())
     assert got == [("a", 1), ("b2", 20)]
-    assert table.day_folders()["2024-01-01"].split("/")[-2] == "v000001"
+    assert [f.split("/")[-2] for f in table.day_folders()["2024-01-01"]] == ["v000001"]
     assert sorted(r.event_id for r in table.read(SCHEMA, ["2024-01-02"]).collect()) == ["b2"]
 
 
+def test_appended_rows_join_their_days(spark, tmp_path):
+    table = DayPartitionedTable(spark, str(tmp_path / "aligned"))
+    d1, d2 = dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 2, 5)
+    table.replace_days(_rows(spark, [("a", d1, 1)]), ["2024-01-01", "2024-01-02"])
+    table.append(_rows(spark, [("a", d1, 1), ("b", d2, 2)]))
+    assert sorted(r.event_id for r in table.read(SCHEMA).collect()) == ["a", "a", "b"]
+    assert len(table.day_folders()["2024-01-01"]) == 2
+    # A later replacement drops what was appended before it.
+    table.replace_days(_rows(spark, [("c", d1, 3)]), ["2024-01-01"])
+    assert sorted(r.event_id for r in table.read(SCHEMA).collect()) == ["b", "c"]
+
+
 def test_command_line_lists_every_job():
     from tremorlens.__main__ import available_jobs
 

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorlens.session import cut_lineage
+
+# Tasks over which the windows that start on one day are spread.
+DAY_PARTS = 64
+
 
 def spike_rate_by_band(mart: DataFrame) -> DataFrame:
     """Share of quakes with a spike per whole-magnitude band (NULL magnitude: NULL band)."""
@@ -111,42 +116,31 @@ def hour_spine(hours: DataFrame, column: str = "hour_ts") -> DataFrame:
     )
 
 
+def _merged(spans: DataFrame, *keys: str) -> DataFrame:
+    """The closed spans (``start``, ``end``) of each key combination, overlapping ones made one."""
+    order = Window.partitionBy(*keys).orderBy("start", "end")
+    ended = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.coalesce(F.col("start") > ended, F.lit(True)).cast("int"))
+    number = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return opened.withColumn("number", number).groupBy(*keys, "number").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("number")
+
+
 def overlap_groups(windows: DataFrame) -> DataFrame:
     """Connected components of overlapping closed windows (touching ends link).
 
-    A sweep in start order opens a new group wherever a window starts after
-    every earlier window has ended.  The sweep is split by the UTC day of
-    the start: running maxima and group counts are computed inside each day
-    in parallel, and a per-day summary (one row per day, bounded by the time
-    span) carries the running values across days.
+    Windows are merged within parts of a day, the few spans left of each part
+    within the day, and those of all days at last.  A day with very many quakes
+    is thus spread over tasks, and the last step sees disjoint spans only.  Every
+    window then finds the one merged span that holds its start.
     """
-    w = windows.filter(F.col("window_start").isNotNull() & F.col("window_end").isNotNull()).select(
-        "event_id", "window_start", "window_end", F.to_date("window_start").alias("_day")
-    )
-    in_day = Window.partitionBy("_day").orderBy("window_start", "event_id")
-    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    w = w.withColumn("_prev_end_in_day", F.max("window_end").over(before))
-    days = w.groupBy("_day").agg(F.max("window_end").alias("_day_end"), F.count(F.lit(1)).alias("_day_rows"))
-    day_order = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_prev_end_before_day", F.max("_day_end").over(day_order))
-    prev_end = F.greatest(F.col("_prev_end_in_day"), F.col("_prev_end_before_day"))
-    starts = w.join(days.select("_day", "_prev_end_before_day"), "_day").withColumn(
-        "_new", (prev_end.isNull() | (F.col("window_start") > prev_end)).cast("int")
-    )
-    new_per_day = starts.groupBy("_day").agg(F.sum("_new").alias("_day_new"))
-    new_per_day = new_per_day.withColumn(
-        "_new_before_day", F.coalesce(F.sum("_day_new").over(day_order), F.lit(0))
-    )
-    cum = Window.partitionBy("_day").orderBy("window_start", "event_id").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = starts.join(new_per_day.select("_day", "_new_before_day"), "_day").withColumn(
-        "_group", F.col("_new_before_day") + F.sum("_new").over(cum)
-    )
-    groups = numbered.groupBy("_group").agg(
-        F.min("event_id").alias("group_id"),
-        F.count(F.lit(1)).alias("group_size"),
-        F.min("window_start").alias("group_start"),
-        F.max("window_end").alias("group_end"),
-    )
-    return numbered.select("event_id", "_group").join(groups, "_group").select(
-        "event_id", "group_id", "group_size", "group_start", "group_end"
+    known = windows.filter(F.col("window_start").isNotNull() & F.col("window_end").isNotNull())
+    w = cut_lineage(known.select("event_id", "window_start", "window_end", F.to_date("window_start").alias("day")))
+    part = F.pmod(F.xxhash64("event_id"), F.lit(DAY_PARTS)).alias("part")
+    spans = w.select("day", part, F.col("window_start").alias("start"), F.col("window_end").alias("end"))
+    merged = cut_lineage(_merged(_merged(_merged(spans, "day", "part"), "day")))
+    by_day = merged.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+    placed = w.join(by_day, "day").where(F.col("window_start").between(F.col("start"), F.col("end")))
+    groups = placed.groupBy("start", "end").agg(F.min("event_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return placed.select("event_id", "start").join(groups, "start").select(
+        "event_id", "group_id", "group_size", F.col("start").alias("group_start"), F.col("end").alias("group_end")
     )

@@ -73,16 +73,13 @@ def aligned_table(store: TableStore) -> DayPartitionedTable:
     return DayPartitionedTable(store.spark, store.path(*ALIGNED))
 
 
-def window_days(windows: DataFrame, since=None) -> list[str]:
-    """UTC days the windows touch (optionally only hours at or after ``since``).
+def window_days(windows: DataFrame) -> list[str]:
+    """UTC days the windows touch.
 
     Computed from the windows alone (bounded by the time span), never from
     the pageview rows.
     """
-    buckets = window_hour_buckets(windows).select("_bucket")
-    if since is not None:
-        buckets = buckets.filter(F.col("_bucket") >= F.date_trunc("hour", timestamp_from_micros(since)))
-    days = buckets.select(F.date_format("_bucket", "yyyy-MM-dd").alias("d")).distinct()
+    days = window_hour_buckets(windows).select(F.date_format("_bucket", "yyyy-MM-dd").alias("d")).distinct()
     return sorted(r.d for r in days.collect())
 
 
@@ -97,15 +94,6 @@ def build_aligned_table(store: TableStore, aligned: DataFrame, windows: DataFram
     return read_aligned(store)
 
 
-def append_aligned(store: TableStore, new_rows: DataFrame, windows: DataFrame, mark) -> DataFrame:
-    """Append aligned rows at or after ``mark``; only the days they can touch are rewritten."""
-    table = aligned_table(store)
-    days = window_days(windows, since=mark)
-    combined = table.read(ALIGNED_SCHEMA, days).unionByName(new_rows.select(*ALIGNED_COLUMNS))
-    table.replace_days(combined, days, sort_within=["event_id"])
-    return read_aligned(store)
-
-
 def read_aligned(store: TableStore) -> DataFrame | None:
     table = aligned_table(store)
     if not table.exists():
@@ -179,7 +167,8 @@ def incremental_interval_append(store: TableStore, windows: DataFrame, pulls: Da
     if target is None or mark is None:
         return build_aligned_table(store, event_pageview_alignment(windows, pulls), windows)
     new_rows = event_pageview_alignment(windows, high_water_filter(pulls, mark))
-    return append_aligned(store, new_rows, windows, mark)
+    aligned_table(store).append(new_rows.select(*ALIGNED_COLUMNS), sort_within=["event_id"])
+    return read_aligned(store)
 
 
 def incremental_spike_mart(store: TableStore, windows: DataFrame, aligned: DataFrame, k: float = 3.0, min_hours: int = 48) -> DataFrame:

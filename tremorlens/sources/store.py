@@ -235,14 +235,14 @@ def max_timestamp(df: DataFrame | None, column: str) -> int | None:
 
 @dataclass
 class DayPartitionedTable:
-    """An append-mostly table whose UTC-day partitions are replaced one by one.
+    """An append-mostly table whose UTC-day partitions are appended to, or replaced one by one.
 
     Layout: ``<path>/v000001/<day_col>=YYYY-MM-DD/part-*.parquet``.  A version
     folder holds only the days written in that version and becomes visible
-    once its ``_COMMITTED`` marker exists; for every day the newest committed
-    version holding it wins.  Replacing a few days therefore writes only those
-    days, never the whole table, and a failed write leaves no trace readers
-    could see.  A replaced day left without rows gets an ``_EMPTY`` marker.
+    once its ``_COMMITTED`` marker exists.  A day consists of the newest committed
+    version that replaced it and the versions appended since.  Either kind of write
+    therefore writes only its own rows, never the whole table, and a failed
+    write leaves no trace readers could see.  A replaced day left without rows gets an ``_EMPTY`` marker.
     The data files do not carry the day column; it is derived from
     ``time_col`` when writing.
     """
@@ -259,15 +259,17 @@ class DayPartitionedTable:
                 out.append(int(child[1:]))
         return sorted(out)
 
-    def day_folders(self) -> dict[str, str]:
-        """Current folder of every day, empty days left out."""
-        chosen: dict[str, str] = {}
+    def day_folders(self) -> dict[str, list[str]]:
+        """Current folders of every day, oldest first; empty days are left out."""
+        chosen: dict[str, list[str]] = {}
         for v in self._versions():
             base = f"{self.path}/v{v:06d}"
-            for child in list_children(self.spark, base):
-                if child.startswith(f"{self.day_col}="):
-                    chosen[child.split("=", 1)[1]] = f"{base}/{child}"
-        return {d: p for d, p in chosen.items() if not path_exists(self.spark, f"{p}/_EMPTY")}
+            children = list_children(self.spark, base)
+            for day in (c.split("=", 1)[1] for c in children if c.startswith(f"{self.day_col}=")):
+                earlier = chosen.get(day, []) if "_APPENDED" in children else []
+                folder = f"{base}/{self.day_col}={day}"
+                chosen[day] = earlier if path_exists(self.spark, f"{folder}/_EMPTY") else [*earlier, folder]
+        return {day: folders for day, folders in chosen.items() if folders}
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -275,13 +277,27 @@ class DayPartitionedTable:
     def read(self, schema, days: list[str] | None = None) -> DataFrame:
         """All rows (or those of ``days``) with the given schema."""
         folders = self.day_folders()
-        wanted = [folders[d] for d in sorted(folders) if days is None or d in set(days)]
+        wanted = [f for d in sorted(folders) if days is None or d in set(days) for f in folders[d]]
         if not wanted:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*wanted)
 
+    def append(self, rows: DataFrame, sort_within: list[str] | None = None) -> None:
+        """Add ``rows`` to their days, keeping every stored row."""
+        target = self._write(rows, sort_within)
+        write_marker(self.spark, f"{target}/_APPENDED")
+        write_marker(self.spark, f"{target}/_COMMITTED")
+
     def replace_days(self, rows: DataFrame, days: list[str], sort_within: list[str] | None = None) -> None:
         """Make ``rows`` the complete content of ``days`` (days without rows become empty)."""
+        target = self._write(rows, sort_within)
+        written = {c.split("=", 1)[1] for c in list_children(self.spark, target) if c.startswith(f"{self.day_col}=")}
+        for d in set(days) - written:
+            write_marker(self.spark, f"{target}/{self.day_col}={d}/_EMPTY")
+        write_marker(self.spark, f"{target}/_COMMITTED")
+
+    def _write(self, rows: DataFrame, sort_within: list[str] | None) -> str:
+        """Write ``rows`` by day into a new version folder that readers do not see yet."""
         target = next_version(self.spark, self.path)
         # Rebalance on the day before writing: the rows come out of a join
         # that multiplies them unevenly, and the shuffle gives every day a
@@ -291,7 +307,4 @@ class DayPartitionedTable:
         out = rows.withColumn(self.day_col, F.to_date(F.col(self.time_col))).hint("rebalance", self.day_col)
         out = out.sortWithinPartitions(self.day_col, *(sort_within or []))
         out.write.mode("error").partitionBy(self.day_col).parquet(target)
-        written = {c.split("=", 1)[1] for c in list_children(self.spark, target) if c.startswith(f"{self.day_col}=")}
-        for d in set(days) - written:
-            write_marker(self.spark, f"{target}/{self.day_col}={d}/_EMPTY")
-        write_marker(self.spark, f"{target}/_COMMITTED")
+        return target
