@@ -10,7 +10,8 @@ from collections import defaultdict
 import numpy as np
 
 from tests import pyref
-from tremorlens.jobs import analysis, dumps
+from tremorlens.jobs import analysis, common, dumps
+from tremorlens.jobs.attention import spike_mart
 from tremorlens.operators import analysis as ops
 from tremorlens.operators import approx, forecast, learning
 from tremorlens.sources.landed import read_table
@@ -150,6 +151,22 @@ def test_classifier_beats_majority_on_held_out_quakes(spark):
     assert test.accuracy > 0.85
 
 
+def test_classifier_beats_the_constant_answer_on_landed_quakes(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    mart, events = spike_mart(spark, root).cache(), common.latest(spark, root).cache()
+    right = labelled = spikes = 0
+    # Every quake is predicted once, by a model that has not seen it.
+    for held_out in range(learning.HOLDOUT_BUCKETS):
+        scored = learning.train_and_score(learning.classifier_features(mart, events, held_out)).where("split = 'test'").collect()
+        right += sum(r.predicted_spike == r.spike_detected for r in scored)
+        labelled += len(scored)
+        spikes += sum(r.spike_detected for r in scored)
+    mart.unpersist()
+    events.unpersist()
+    assert labelled > 200
+    assert right > max(spikes, labelled - spikes)
+
+
 def test_forecast_follows_hour_of_day_and_skips_spikes(spark):
     # Made-up article whose views follow the hour of day, with one inflated day near the end.
     base = dt.datetime(2024, 3, 1)

@@ -4,15 +4,15 @@ Features are known before the response phase: magnitude, depth, magnitude
 type, the region named at the end of the place description, the level and
 the relative deviation of the baseline attention, and how many quakes the
 three days before had and how strong they were.  Attention that earlier quakes
-have already raised seldom spikes again.  A logistic regression is fitted with Spark ML
-(distributed gradient aggregation); a stable hash of the event id holds out
-one fifth of the labelled quakes for measuring accuracy.
+have already raised seldom spikes again.  A random forest is fitted with Spark ML,
+since a quiet baseline matters only below some level; a stable hash of the event id
+holds out one fifth of the labelled quakes for measuring accuracy.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -34,8 +34,11 @@ def recent_quakes(events: DataFrame) -> DataFrame:
     )
 
 
-def classifier_features(mart: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per mart quake: label, numeric features, categorical features, split."""
+def classifier_features(mart: DataFrame, events: DataFrame, held_out: int = 0) -> DataFrame:
+    """One row per mart quake: label, numeric features, categorical features, split.
+
+    ``held_out`` (0 to 4) names the fifth of the quakes that no model learns from.
+    """
     region = F.trim(F.element_at(F.split(F.coalesce(F.col("place_description"), F.lit("")), ","), -1))
     joined = mart.join(events.select("event_id", "magnitude_type", "place_description"), "event_id", "left")
     joined = joined.withColumn("hour", F.date_trunc("hour", "event_time")).join(recent_quakes(events), "hour", "left")
@@ -51,7 +54,7 @@ def classifier_features(mart: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce(F.col("strongest"), F.lit(0.0)).alias("strongest_f"),
         F.coalesce(F.col("magnitude_type"), F.lit("unknown")).alias("magnitude_type_f"),
         F.when(region == "", F.lit("unknown")).otherwise(region).alias("region_f"),
-        F.when(F.pmod(F.xxhash64("event_id"), F.lit(HOLDOUT_BUCKETS)) == 0, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        F.when(F.pmod(F.xxhash64("event_id"), F.lit(HOLDOUT_BUCKETS)) == held_out, F.lit("test")).otherwise(F.lit("train")).alias("split"),
     )
 
 
@@ -62,8 +65,8 @@ def _pipeline() -> Pipeline:
     ohe = OneHotEncoder(inputCols=["mt_idx", "region_idx"], outputCols=["mt_vec", "region_vec"], handleInvalid="keep")
     numbers = ["magnitude_f", "depth_f", "baseline_f", "variation_f", "recent_f", "strongest_f"]
     vec = VectorAssembler(inputCols=[*numbers, "mt_vec", "region_vec"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[idx, ohe, vec, lr])
+    forest = RandomForestClassifier(labelCol="label", numTrees=100, maxDepth=4, minInstancesPerNode=5, seed=1)
+    return Pipeline(stages=[idx, ohe, vec, forest])
 
 
 def train_and_score(features: DataFrame) -> DataFrame:
