@@ -24,7 +24,8 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 # Learned from at most so many documents of each language, this many windows of each.
-SAMPLE_DOCUMENTS = 1_500
+# Up to 1,000, Spark trims each partition to that many rows of a language before it shuffles them.
+SAMPLE_DOCUMENTS = 1_000
 SAMPLE_WINDOWS = 3
 UNKNOWN = "und"
 
