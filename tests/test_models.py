@@ -161,3 +161,10 @@ def test_affected_refresh_runs_again_after_a_stop(spark, sf001, store, monkeypat
     for name in ("latest", "windows", "mart"):
         assert normalise(getattr(again, name).collect()) == normalise(getattr(whole, name).collect())
     assert again.aligned.count() == whole.aligned.count()
+
+
+def test_runs_on_existing_tables_refresh_them(spark, sf001, tmp_path):
+    tables = str(tmp_path / "kept")
+    built = normalise(model_jobs.model_full_refresh(spark, sf001, tables=tables).collect())
+    assert normalise(model_jobs.affected_events_refresh(spark, sf001, tables=tables).collect()) == built
+    assert normalise(TableStore(spark, tables).read("mart", "event_attention_spike").collect()) == built
