@@ -163,7 +163,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
     """The ``k`` nearest vectors by cosine of each query: ``query_id, rank, key, score``.
 
     Vectors are dealt to shards by hash.  Each shard holds a graph, which every
-    query searches from its entry point, and the shards' best are merged.  Of equal
+    query searches from its entry points, and the shards' best are merged.  Of equal
     vectors only the k + 1 with the smallest keys can be among the nearest, so only
     these stand behind a graph's node.  A query never finds its own key; equal scores
     go by key.  Queries and vectors of different lengths do not meet.
@@ -182,11 +182,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
                 x = matrix(part["v"])
                 graph = NeighbourGraph.build(directions(x).astype(np.float32))
                 yield pa.RecordBatch.from_pydict({
-                    "size": pa.array([x.shape[1]], pa.int32()), "shard": part["shard"][:1].combine_chunks(), "entry": pa.array([graph.entry], pa.int64()),
+                    "size": pa.array([x.shape[1]], pa.int32()), "shard": part["shard"][:1].combine_chunks(), "entries": pa.array([graph.entries], pa.list_(pa.int64())),
                     "edges": [graph.edges.tobytes()], "x": [x.tobytes()], "ids": pa.array([part["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
                 })
 
-    graphs = dealt.select("size", "shard", "v", "ids").repartition("size", "shard").sortWithinPartitions("size", "shard").mapInArrow(build, "size int, shard bigint, entry bigint, edges binary, x binary, ids array<array<bigint>>")
+    graphs = dealt.select("size", "shard", "v", "ids").repartition("size", "shard").sortWithinPartitions("size", "shard").mapInArrow(build, "size int, shard bigint, entries array<bigint>, edges binary, x binary, ids array<array<bigint>>")
     graphs = stored(graphs, "neighbour-graphs")
 
     asked = queries.select(F.col(key).alias("query_id"), F.col(vector).alias("q")).where(usable("q")).distinct().withColumn("size", F.size("q"))
@@ -200,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
                 x = np.frombuffer(row["x"].as_buffer()).reshape(-1, row["size"].as_py())
-                graph = NeighbourGraph(directions(x).astype(np.float32), np.frombuffer(row["edges"].as_buffer(), np.int32).reshape(len(x), -1), row["entry"].as_py())
+                graph = NeighbourGraph(directions(x).astype(np.float32), np.frombuffer(row["edges"].as_buffer(), np.int32).reshape(len(x), -1), row["entries"].values.to_numpy())
                 asked = row["asked"].values
                 q, names, ids = matrix(asked.field("q")), asked.field("query_id").to_pylist(), row["ids"].as_py()
                 out = []
