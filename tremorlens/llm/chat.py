@@ -1,15 +1,16 @@
 """Chat transcripts as training windows of a token budget.
 
-Prefix sums of the turns' tokens cut a conversation into spans that start and end
-with a turn.  Each window repeats the system turn and a limited stretch of earlier
-turns as context, and the loss mask covers assistant texts only where they are new,
-so every assistant text is learned once.
+One ordered pass over the lengths of a conversation's turns cuts it into spans that
+start and end with a turn.  Each window repeats the system turn and a limited stretch
+of earlier turns as context, and the loss mask covers assistant texts only where they
+are new, so every assistant text is learned once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,9 +22,7 @@ from tremorlens.llm.counting import count_tokens
 from tremorlens.llm.frames import values, with_computed
 
 START, END = "<|im_start|>", "<|im_end|>"
-# Tokens that the marks around one turn take.
-TURN_MARKS = 6
-# Turns are summed in runs of this many turn numbers before their sums are added up.
+# Turns are ordered within runs of this many turn numbers, so no task sorts the texts of a long conversation.
 RUN_TURNS = 64
 
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
@@ -46,47 +45,96 @@ def _unescape_role(role: str) -> str:
     return unescape(role.replace("<|nl|>", "\n"))
 
 
+def _head(role: str) -> str:
+    return f"{START}{_escape_role(role)}\n"
+
+
+def _formatted(role: str, text: str) -> str:
+    return f"{_head(role)}{escape(text)}{END}\n"
+
+
+class Spans:
+    """Deals the turns of one conversation, in order, to windows of ``budget`` tokens."""
+
+    def __init__(self, budget: int, history: int):
+        self.budget, self.history = budget, history
+        self.window = -1
+        self.used = self.recent_tokens = 0
+        self.system: tuple | None = None
+        self.recent: deque[tuple] = deque()
+
+    def add(self, turn: tuple, tokens: int, system: bool) -> list[tuple]:
+        """The turns that the next turn adds to its window, itself last: earlier ones if it opens a window."""
+        context: list[tuple] = []
+        first = self.window < 0
+        if first or self.used + tokens > self.budget:
+            self.window += 1
+            self.used = tokens
+            if self.system:
+                context.append(self.system[0])
+                self.used += self.system[1]
+            earlier: list[tuple] = []
+            for before, size in reversed(self.recent):
+                if self.used + size > self.budget:
+                    break
+                earlier.append(before)
+                self.used += size
+            context += reversed(earlier)
+        else:
+            self.used += tokens
+        if first and system:
+            self.system = turn, tokens
+        else:
+            self.recent.append((turn, tokens))
+            self.recent_tokens += tokens
+            while self.recent_tokens > self.history:
+                self.recent_tokens -= self.recent.popleft()[1]
+        return [*context, turn]
+
+
 def chat_windows(turns: DataFrame, tokenizer: str, budget: int = 2048, history: int = 256) -> DataFrame:
     """Formatted windows of the conversations in ``turns`` (conv_id, turn, role, text).
 
     Returns ``conv_id, window, context_turns, formatted, loss``: the first
     ``context_turns`` turns of a window repeat earlier ones, and ``loss`` lists the
-    character ranges [start, end) to learn.  Windows keep to about ``budget`` tokens;
-    a turn is never cut, so a longer one makes its window longer.  Null role and text
-    count as empty, a null turn number comes first, and turns with equal numbers are
-    ordered by role and text.
+    character ranges [start, end) to learn.  The formatted text of a window has at most
+    ``budget`` tokens, marks and repeated turns included.  A turn is never cut: one that
+    does not fit beside the system turn makes a longer window, without other turns.
+    Null role and text count as empty, a null turn number comes first, and turns with
+    equal numbers are ordered by role and text.
     """
     told = turns.select("conv_id", F.coalesce("turn", F.lit(-1)).cast("bigint").alias("turn"), *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    sized = count_tokens(told, tokenizer).select("conv_id", "turn", "role", "text", (F.col("n_tokens") + TURN_MARKS).alias("tokens"))
-    sized = sized.withColumn("run", F.floor(F.col("turn") / RUN_TURNS))
-    order = ["turn", "role", "text"]
-    runs = sized.groupBy("conv_id", "run").agg(F.sum("tokens").alias("n"))
-    runs = runs.select(F.col("conv_id").alias("c"), F.col("run").alias("r"), (F.sum("n").over(Window.partitionBy("conv_id").orderBy("run")) - F.col("n")).alias("earlier"))
-    within = F.sum("tokens").over(Window.partitionBy("conv_id", "run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
-    place = F.row_number().over(Window.partitionBy("conv_id", "run").orderBy(*order))
-    summed = sized.withColumns({"within": within, "place": place}).join(runs, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("run") == F.col("r")))
-    room = max(budget - history, 1)
-    placed = summed.withColumn("prefix", F.col("earlier") + F.col("within"))
-    placed = placed.select("conv_id", "run", "place", "role", "text", "prefix", F.floor(F.col("prefix") / room).alias("window"), ((F.col("prefix") == 0) & (F.col("role") == "system")).alias("leads"))
-
-    # The next window of the same conversation, and where it starts.
-    borders = placed.groupBy("conv_id", "window").agg(F.min("prefix").alias("start"))
-    along = Window.partitionBy("conv_id").orderBy("window")
-    borders = borders.select(F.col("conv_id").alias("c"), F.col("window").alias("w"), F.lead("window").over(along).alias("next"), F.lead("start").over(along).alias("next_start"), F.max("window").over(Window.partitionBy("conv_id")).alias("last"))
-    known = placed.join(borders, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("window") == F.col("w")))
-    again = F.when(F.col("leads"), F.when(F.col("last") > 0, F.sequence(F.lit(1).cast("bigint"), "last"))).when(F.col("next_start") - F.col("prefix") <= history, F.array("next"))
-    shown = known.select("conv_id", "run", "place", "role", "text", F.explode(F.concat(F.array(F.struct("window", F.lit(False).alias("context"))), F.transform(F.coalesce(again, F.array().cast("array<bigint>")), lambda w: F.struct(w.alias("window"), F.lit(True).alias("context"))))).alias("at"))
-    grouped = shown.groupBy("conv_id", F.col("at.window").alias("window")).agg(
-        F.sort_array(F.collect_list(F.struct("run", "place", "role", "text", F.col("at.context").alias("context")))).alias("turns"),
-        F.bool_or(~F.col("at.context")).alias("new"),
-    )
+    told = told.withColumn("run", F.floor(F.col("turn") / RUN_TURNS))
+    place = F.row_number().over(Window.partitionBy("conv_id", "run").orderBy("turn", "role", "text"))
+    placed = told.select("conv_id", "run", place.alias("place"), "role", "text")
+    said = with_computed(placed, "text string", lambda b: [pa.array(map(_formatted, values(b, "role"), values(b, "text")), pa.string())])
+    sized = count_tokens(said, tokenizer).select("conv_id", "run", "place", "n_tokens", (F.col("role") == "system").alias("system"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans, current = None, None
+        for batch in batches:
+            owner, shown = [], []
+            for i, (key, run, place, tokens, system) in enumerate(zip(*(values(batch, c) for c in batch.schema.names))):
+                if spans is None or key != current:
+                    spans, current = Spans(budget, history), key
+                added = spans.add((run, place), tokens, system)
+                owner += [i] * len(added)
+                shown += [(*turn, spans.window, at < len(added) - 1) for at, turn in enumerate(added)]
+            if shown:
+                columns = [pa.array(c, t) for c, t in zip(zip(*shown), (pa.int64(), pa.int32(), pa.int64(), pa.bool_()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), *columns], ["c", "r", "p", "window", "context"])
+
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    shown = sized.repartition("conv_id").sortWithinPartitions("conv_id", "run", "place").mapInArrow(cut, f"c {kind}, r bigint, p int, window bigint, context boolean")
+    known = placed.join(shown, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("run") == F.col("r")) & (F.col("place") == F.col("p")))
+    grouped = known.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(F.struct("run", "place", "role", "text", "context"))).alias("turns"))
 
     def render(batch: pa.RecordBatch) -> list:
         context, texts, losses = [], [], []
         for shown in values(batch, "turns"):
             parts, spans, at = [], [], 0
             for turn in shown:
-                head, body = f"{START}{_escape_role(turn['role'])}\n", escape(turn["text"])
+                head, body = _head(turn["role"]), escape(turn["text"])
                 if turn["role"] == "assistant" and not turn["context"]:
                     spans.append({"start": at + len(head), "end": at + len(head) + len(body)})
                 parts.append(f"{head}{body}{END}\n")
@@ -97,7 +145,7 @@ def chat_windows(turns: DataFrame, tokenizer: str, budget: int = 2048, history:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         return [pa.array(context, pa.int32()), pa.array(texts, pa.string()), pa.array(losses, pa.list_(span))]
 
-    rendered = with_computed(grouped.where("new").drop("new"), "context_turns int, formatted string, loss array<struct<start:bigint,end:bigint>>", render)
+    rendered = with_computed(grouped, "context_turns int, formatted string, loss array<struct<start:bigint,end:bigint>>", render)
     return rendered.drop("turns")
 
 
