@@ -39,3 +39,12 @@ def test_odd_texts_and_missing_labels(spark):
     labelled = spark.createDataFrame([(1, "the cat sat", "en"), (2, "der Hund lief", "de")], "doc_id bigint, text string, lang string")
     found = language.predict_language(docs, language.fit_language(labelled)).orderBy("doc_id").collect()
     assert [r["lang_pred"] == "und" for r in found] == [True, True, True, False]
+
+
+def test_a_recurring_word_counts_once_in_a_long_text():
+    # Made-up words; the long text is read in several pieces that all hold the suspicious one.
+    model = toxicity.ToxicityModel([b"grumblefink", b"snarkwobble"], [b"word", b"other"])
+    once = model.evidence(["grumblefink word"], 1)[0]
+    assert once > 0
+    assert model.evidence(["grumblefink " + "word " * 450_000], 1)[0] == once
+    assert model.evidence([("grumblefink " + "word " * 450_000) * 3, "snarkwobble grumblefink"], 2).tolist() == [once, model.evidence(["grumblefink snarkwobble"], 1)[0]]

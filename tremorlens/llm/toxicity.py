@@ -77,19 +77,21 @@ class ToxicityModel:
 
     def evidence(self, texts, rows: int) -> np.ndarray:
         """Sum of the three largest margins among each text's distinct words."""
-        best = np.zeros((rows, 3), np.int64)
+        # Long texts come in several pieces, and a word can recur in each.
+        strongest: list[dict[bytes, int]] = [{} for _ in range(rows)]
         if self.toxic:
             for owner, parts in blocks(texts):
                 cut = split([p.lower() for p in parts], keep_spaces=False)
-                margins = self.margins(cut.words.to_pylist())
+                words = cut.words.to_pylist()
+                margins = self.margins(words)
                 hits = np.flatnonzero((margins > 1)[cut.codes])
                 piece = np.searchsorted(cut.offsets, hits, side="right") - 1
                 for i, code in set(zip(piece.tolist(), cut.codes[hits].tolist())):
-                    row = owner[i]
-                    if margins[code] > best[row, 0]:
-                        best[row, 0] = margins[code]
-                        best[row].sort()
-        return best.sum(1).astype(float)
+                    best = strongest[owner[i]]
+                    best[words[code]] = int(margins[code])
+                    if len(best) > 3:
+                        del best[min(best, key=best.get)]
+        return np.array([sum(best.values()) for best in strongest], float)
 
 
 def _typical(toxic: int, ordinary: int, all_toxic: int, all_ordinary: int) -> float:
