@@ -106,7 +106,13 @@ def test_deduped_mart_ignores_reloaded_pulls(spark, sf01, tmp_path):
     pulls = read_table(spark, sf01, "pageview_pulls")
     again = pulls.filter(F.col("ingest_time") < F.lit("2024-03-01"))
     pulls.unionByName(again).unionByName(again).write.parquet(str(root / "pageview_pulls.parquet"))
+    # Desktop and mobile pulls are part of 'all-access', so neither more nor fewer of them count.
+    finer = root.parent / "finer"
+    read_table(spark, sf01, "quake_events_raw").write.parquet(str(finer / "quake_events_raw.parquet"))
+    total = pulls.filter("access = 'all-access'")
+    total.unionByName(total.withColumn("access", F.lit("desktop"))).write.parquet(str(finer / "pageview_pulls.parquet"))
     plain = attention.deduped_attention_spike(spark, sf01).collect()
+    assert normalise(plain) == normalise(attention.deduped_attention_spike(spark, str(finer)).collect())
     reloaded = attention.deduped_attention_spike(spark, str(root)).collect()
     assert normalise(plain) == normalise(reloaded)
     assert normalise(attention.spike_mart(spark, str(root)).collect()) != normalise(attention.spike_mart(spark, sf01).collect())
@@ -168,3 +174,18 @@ def test_runs_on_existing_tables_refresh_them(spark, sf001, tmp_path):
     built = normalise(model_jobs.model_full_refresh(spark, sf001, tables=tables).collect())
     assert normalise(model_jobs.affected_events_refresh(spark, sf001, tables=tables).collect()) == built
     assert normalise(TableStore(spark, tables).read("mart", "event_attention_spike").collect()) == built
+
+
+@pytest.mark.parametrize("written", [1, 2, 3])
+def test_refresh_after_a_first_build_that_stopped(spark, sf001, tmp_path, written):
+    """A first build that stops after some of its tables does not block later refreshes."""
+    tables = str(tmp_path / "stopped")
+    raw, pulls = common.raw_events(spark, sf001), common.pulls(spark, sf001)
+    store = TableStore(spark, tables)
+    latest = store.write_snapshot(models.events_latest(raw), *models.LATEST)
+    if written > 1:
+        windows = store.write_snapshot(models.event_windows(latest), *models.WINDOWS)
+    if written > 2:
+        models.build_aligned_table(store, models.event_pageview_alignment(windows, pulls), windows)
+    found = model_jobs.affected_events_refresh(spark, sf001, tables=tables).collect()
+    assert normalise(found) == normalise(attention.spike_mart(spark, sf001).collect())

@@ -13,6 +13,18 @@ def test_is_json_takes_exactly_one_value(spark):
         '{"a": 1, "a": 2}': True,
         '{"items": []} trailing': False,
         '{"items": [': False,
+        '{"items": []}]': False,
+        '{"items": []}] cut': False,
+        '{"items": []}} cut': False,
+        '{"items": []}, 1': False,
+        '1, "w": 2': False,
+        '1}': False,
+        "{'items': []}": False,
+        "[NaN]": False,
+        "[1, 2]": True,
+        ' "text" ': True,
+        "null": True,
+        "   ": False,
         "<html>busy</html>": False,
         "": False,
         None: False,

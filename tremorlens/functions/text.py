@@ -65,11 +65,18 @@ def title_path_segment(title: Column) -> Column:
 LARGE_JSON = {"maxStringLen": str(2**31 - 1)}
 
 
+# Also refuses what the parser would let pass beyond the JSON standard.
+STRICT_JSON = {**LARGE_JSON, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json(text: Column) -> Column:
     """True if the text is exactly one JSON value, however large; NULL text is not.
 
-    Inside brackets one value is an array of one element, while cut-off text,
-    text after the value and an empty text are not.
+    Inside brackets one value is an array of one element, and behind a key it is
+    an object of one entry.  Cut-off text, an empty text and several values fail
+    either way.  The parser stops where the outer value ends, so text that
+    closes it early passes one of the two tests, but never both.
     """
-    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", LARGE_JSON)
-    return F.coalesce(F.size(inside) == 1, F.lit(False))
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", STRICT_JSON)
+    return F.coalesce((F.size(in_array) == 1) & (F.size(in_object) == 1), F.lit(False))

@@ -14,11 +14,14 @@ from tremorlens.jobs import common
 from tremorlens.operators import attention as att
 from tremorlens.operators.align import event_pageview_alignment as align_rows
 from tremorlens.operators.align import restrict_to_windows
+from tremorlens.operators.events import event_windows
 from tremorlens.operators.events import latest_revision as latest_rows
 from tremorlens.operators.events import revision_history
+from tremorlens.operators.places import local_articles, scoped_hours
 from tremorlens.operators.quality import declared_tests, report_failures
 from tremorlens.operators.series import series_dedup
 from tremorlens.plans.models import build_aligned_table, publish_checked
+from tremorlens.sources.landed import read_table
 
 
 def _hourly(spark: SparkSession, root: str, windows: DataFrame | None = None) -> DataFrame:
@@ -145,15 +148,21 @@ def true_peak_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def deduped_rows(spark: SparkSession, root: str, windows: DataFrame) -> DataFrame:
+    """User views in some window, one row per article and hour.
+
+    Only 'all-access' rows count, as these include the desktop and mobile ones.
+    Rows are dropped by parts of the series key before the shuffle, which
+    leaves whole series to the deduplication.
+    """
+    rows = att.agent_filter(common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"]))
+    return series_dedup(restrict_to_windows(rows.filter(F.col("access") == "all-access"), windows))
+
+
 def deduped_attention_spike(spark: SparkSession, root: str, k: float = 3.0, min_hours: int = 48) -> DataFrame:
-    """Spike mart over deduplicated series, immune to repeated and overlapping pulls."""
+    """Spike mart over deduplicated series: each view counts once, however often it was pulled."""
     windows = common.windows(spark, root)
-    # Only user rows in some window matter; dropping the rest first keeps
-    # whole series keys (the key holds agent and hour) and shrinks the
-    # deduplication shuffle.
-    rows = att.agent_filter(common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"]))
-    deduped = series_dedup(restrict_to_windows(rows, windows))
-    series = att.hourly_series(deduped)
+    series = att.hourly_series(deduped_rows(spark, root, windows))
     hourly = att.hourly_attention_from_series(windows, series)
     return att.spike_mart(hourly, att.windows_as_events(windows), k, min_hours)
 
@@ -182,3 +191,30 @@ def quake_load_latency(spark: SparkSession, root: str) -> DataFrame:
     from tremorlens.operators.events import load_latency
 
     return load_latency(common.raw_events(spark, root))
+
+
+def local_attention_spike(spark: SparkSession, root: str, radius_km: float = 100.0, k: float = 3.0) -> DataFrame:
+    """Spike metrics per quake for articles about places near the epicentre, and for all others."""
+    latest = common.latest(spark, root).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    windows = event_windows(latest)
+    places = read_table(spark, root, "article_places", ["project", "article", "latitude", "longitude"])
+    hourly = scoped_hours(windows, deduped_rows(spark, root, windows), local_articles(latest, places, radius_km))
+    return att.scope_spikes(hourly, k)
+
+
+def placebo_spike_rates(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
+    """How often a spike follows quakes, and how often the same times moved by up to ``weeks`` weeks."""
+    shifts = F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))).alias("shift_weeks")
+    moved = common.latest(spark, root).select("*", shifts).withColumn("event_time", F.timestamp_add("HOUR", F.col("shift_weeks") * 168, F.col("event_time")))
+    # Each moved quake is an event of its own, so all shifts share one pass over the pageviews.
+    windows = event_windows(moved.withColumn("event_id", F.concat_ws(":", "shift_weeks", "event_id")))
+    series = att.hourly_series(deduped_rows(spark, root, windows))
+    mart = att.spike_mart(att.hourly_attention_from_series(windows, series), att.windows_as_events(windows))
+    return att.spike_rates(mart.withColumn("shift_weeks", F.substring_index("event_id", ":", 1).cast("bigint")))
+
+
+def quake_response_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Attention relative to the baseline, hour by hour around a quake, per magnitude band."""
+    windows = common.windows(spark, root)
+    hourly = att.hourly_attention_from_series(windows, att.hourly_series(deduped_rows(spark, root, windows)))
+    return att.response_curve(hourly, att.spike_mart(hourly, att.windows_as_events(windows)))

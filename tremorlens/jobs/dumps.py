@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlens.jobs import common
-from tremorlens.plans import dump_loads
+from tremorlens.operators.surges import title_surges
+from tremorlens.plans import archive_loads, dump_loads
+from tremorlens.session import run_dir
 from tremorlens.sources import dumps
 from tremorlens.sources.landed import read_table
 
@@ -119,6 +121,15 @@ def dump_manifest_ingest(
     return store.read_appended("raw", "raw_pageviews").select(*dumps.RAW_PAGEVIEW_COLUMNS)
 
 
+def manifest_archive_load(spark: SparkSession, root: str, dump_folder: str, keep_en: bool = False, tables: str | None = None) -> DataFrame:
+    """Load the gzip files in ``dump_folder`` that the manifests name; what each file brought.
+
+    The raw pageviews table lies in the folder ``tables``, by default a new one.
+    """
+    table = f"{tables or run_dir(spark, 'manifest_archive_load')}/raw/archived_pageviews"
+    return archive_loads.load_archives(_manifests(spark, root), dump_folder, table, keep_en)
+
+
 def dump_ingest_dry_run(spark: SparkSession, root: str, manifest_id: int | None = None, keep_en: bool = False) -> DataFrame:
     """Count the rows a manifest load would append; writes nothing."""
     manifest_id = manifest_id if manifest_id is not None else _manifest_id(spark, root, MAIN_MANIFEST_NAME)
@@ -130,8 +141,6 @@ def dump_ingest_restart(
     spark: SparkSession, root: str, manifest_id: int | None = None, keep_en: bool = False, table_path: str | None = None
 ) -> DataFrame:
     """Restart-safe manifest load: every file committed exactly once, whole."""
-    from tremorlens.session import run_dir
-
     manifest_id = manifest_id if manifest_id is not None else _manifest_id(spark, root, MAIN_MANIFEST_NAME)
     path = table_path or f"{run_dir(spark, 'raw_pageviews_restartable')}"
     dump_loads.restartable_load(spark, path, _manifests(spark, root), _lines(spark, root), manifest_id, keep_en)
@@ -190,3 +199,17 @@ def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
         count = table.count() if table is not None else None
         report.append((i, action, f"{layer}.{name}", table is not None, count))
     return spark.createDataFrame(report, "step int, action string, table_name string, table_exists boolean, row_count bigint")
+
+
+def title_surge_scan(spark: SparkSession, root: str, manifest_id: int | None = None) -> DataFrame:
+    """How every title in one manifest's dump files responded to the manifest's event, all projects."""
+    manifest_id = manifest_id if manifest_id is not None else _manifest_id(spark, root, MAIN_MANIFEST_NAME)
+    manifests, lines = _manifests(spark, root), _lines(spark, root)
+    every = dump_loads.manifest_rows(manifests, lines, manifest_id, prefix=None)
+    hour = F.timestamp_add("HOUR", F.col("hour"), F.col("date").cast("timestamp"))
+    rows = every.select("project", "article", hour.alias("hour_ts"), "views")
+    # An hour counts if its file has any line, even a malformed one.
+    landed = lines.select("file_name").distinct().join(dumps.listed_names(manifests, manifest_id), F.col("file_name") == F.col("filename"))
+    hours = [r[0] for r in landed.select(F.unix_micros(hour)).distinct().collect()]
+    event = manifests.filter(F.col("manifest_id") == manifest_id).select(F.unix_micros(F.date_trunc("hour", dumps.manifest_event_time()))).first()[0]
+    return title_surges(rows, hours if event is not None else [], event or 0)

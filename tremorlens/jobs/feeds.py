@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tremorlens.functions.text import title_path_segment
 from tremorlens.jobs import common
 from tremorlens.operators.events import RAW_EVENT_COLUMNS
+from tremorlens.functions.times import hour_stamp
+from tremorlens.operators.series import missing_runs
 from tremorlens.sources import api, feed
 from tremorlens.sources.landed import read_table
 
@@ -70,3 +72,18 @@ def quake_feed_ingest(spark: SparkSession, root: str, tables: str | None = None)
 def duplicate_api_requests(spark: SparkSession, root: str) -> DataFrame:
     """API requests fetched more than once under different request ids."""
     return api.repeated_requests(_bodies(spark, root))
+
+
+def gap_refill_plan(spark: SparkSession, root: str, base_url: str = "https://api.example.org/pageviews") -> DataFrame:
+    """One request per run of hours that a watched title's series lacks within the span of all pulls."""
+    rows = common.pulls(spark, root, ["project", "article", "hour_ts", "agent", "access"])
+    covered = rows.filter((F.col("agent") == "user") & (F.col("access") == "all-access"))
+    hour = F.unix_micros(F.date_trunc("hour", "hour_ts"))
+    first, last = covered.agg(F.min(hour), F.max(hour)).first()
+    titles = read_table(spark, root, "watchlist", ["project", "article"])
+    if first is None:
+        first, last, titles = 0, 0, titles.filter(F.lit(False))
+    runs = missing_runs(covered, titles, first, last)
+    start, end = hour_stamp(F.col("start")), hour_stamp(F.col("end"))
+    url = api.request_url(base_url, start, end).alias("url")
+    return runs.select("project", "article", start.alias("start_stamp"), end.alias("end_stamp"), F.col("missing_hours").cast("bigint").alias("missing_hours"), url)

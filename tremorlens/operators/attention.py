@@ -312,6 +312,61 @@ def article_spikes(windows: DataFrame, per_article_hour: DataFrame, k: float = 3
     )
 
 
+def scope_spikes(hourly: DataFrame, k: float = 3.0) -> DataFrame:
+    """Spike metrics per (event_id, scope) from hours that have a scope; both phases required."""
+    stats = phase_metrics(hourly, ["event_id", "scope"], k)
+    mean, peak = F.col("baseline_avg_views_per_hour"), F.col("peak_hourly_views")
+    thr = threshold_expr(mean, F.col("baseline_stddev_views_per_hour"), k)
+    return stats.select(
+        "event_id",
+        "scope",
+        "baseline_avg_views_per_hour",
+        "baseline_stddev_views_per_hour",
+        "post_event_total_views",
+        "peak_hourly_views",
+        peak_ratio_expr(peak, mean).alias("peak_to_baseline_ratio"),
+        thr.alias("spike_threshold"),
+        (peak >= thr).alias("spike_detected"),
+        "baseline_hours_observed",
+        "response_hours_observed",
+    )
+
+
+def spike_rates(mart: DataFrame) -> DataFrame:
+    """Quakes, spikes and mean peak ratio per ``shift_weeks`` and whole-magnitude band."""
+    rates = mart.groupBy("shift_weeks", F.floor("magnitude").alias("band")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("spike_detected").alias("spikes"),
+        F.count_if(F.col("spike_detected").isNull()).alias("unknown"),
+        F.avg("peak_to_baseline_ratio").alias("mean_peak_ratio"),
+    )
+    known = F.nullif(F.col("events") - F.col("unknown"), F.lit(0))
+    return rates.select("shift_weeks", "band", "events", "spikes", "unknown", (F.col("spikes") / known).alias("spike_rate"), "mean_peak_ratio")
+
+
+def response_curve(hourly: DataFrame, mart: DataFrame) -> DataFrame:
+    """Mean and exact median of views over baseline per magnitude band and offset.
+
+    Only quakes with complete data and a baseline above zero count.  The median comes
+    from ranks in a sorted window, which spills to disk instead of holding a band's values.
+    """
+    usable = mart.filter(F.col("data_completeness_flag") & (F.col("baseline_avg_views_per_hour") > 0))
+    usable = usable.select("event_id", F.floor("magnitude").alias("band"), "baseline_avg_views_per_hour")
+    keys = ["band", "hours_from_event"]
+    ratios = hourly.filter(_v().isNotNull()).join(usable, "event_id").withColumn("ratio", _v() / F.col("baseline_avg_views_per_hour"))
+    group = Window.partitionBy(*keys)
+    ranked = ratios.withColumn("_rank", F.row_number().over(group.orderBy("ratio"))).withColumn("_n", F.count(F.lit(1)).over(group))
+    middle = F.abs(2 * F.col("_rank") - F.col("_n") - 1) <= 1
+    # A quake has at most two hours with the same offset, the second of them counted here.
+    again = F.lag("event_id").over(group.orderBy("event_id")) == F.col("event_id")
+    return ranked.withColumn("_again", F.coalesce(again, F.lit(False))).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(~F.col("_again")).alias("quakes"),
+        F.avg("ratio").alias("mean_ratio"),
+        F.avg(F.when(middle, F.col("ratio"))).alias("median_ratio"),
+    )
+
+
 def windows_as_events(windows: DataFrame) -> DataFrame:
     """Mart event columns taken from the windows table."""
     return windows.select(

@@ -17,6 +17,8 @@ from tremorlens.operators.attention import agent_filter
 
 SERIES_KEY = ["project", "article", "hour_ts", "agent", "access"]
 
+HOUR_MICROS = 3_600_000_000
+
 
 def series_dedup(pulls: DataFrame) -> DataFrame:
     """One row per series key: views and ingest_time of the latest load.
@@ -82,6 +84,24 @@ def gap_report(pulls: DataFrame, agent: str = "user") -> DataFrame:
     )
 
 
+def missing_runs(covered: DataFrame, titles: DataFrame, first: int, last: int) -> DataFrame:
+    """Whole runs of hours that a title's series lacks: project, article, start, end, missing_hours.
+
+    ``covered`` has project, article and hour_ts.  The span goes from hour ``first`` to
+    hour ``last`` (epoch microseconds).  Each title also gets the hours just outside
+    the span, so a hole at either end, or a series without rows, lies between two
+    neighbours like any other.
+    """
+    titles = titles.select("project", "article").distinct()
+    hours = covered.select("project", "article", F.date_trunc("hour", "hour_ts").alias("hour")).distinct()
+    ends = F.array(*(F.timestamp_micros(F.lit(at)) for at in (first - HOUR_MICROS, last + HOUR_MICROS)))
+    known = hours.join(titles, ["project", "article"], "left_semi").unionByName(titles.withColumn("hour", F.explode(ends)))
+    by_title = Window.partitionBy("project", "article").orderBy("hour")
+    holes = known.withColumn("_before", F.lag("hour").over(by_title)).withColumn("missing_hours", hours_between(F.col("_before"), F.col("hour")) - 1)
+    start, end = F.timestamp_add("HOUR", F.lit(1), F.col("_before")), F.timestamp_add("HOUR", F.lit(-1), F.col("hour"))
+    return holes.filter(F.col("missing_hours") > 0).select("project", "article", start.alias("start"), end.alias("end"), "missing_hours")
+
+
 def loaded_before(pulls: DataFrame, cutoff) -> DataFrame:
     return pulls.filter(F.col("ingest_time") < utc_timestamp(cutoff))
 

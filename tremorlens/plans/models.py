@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlens.operators import attention as att
@@ -197,15 +197,19 @@ def high_water_run(store: TableStore, raw_events: DataFrame, pulls: DataFrame, k
 # Affected-event refresh ------------------------------------------------------------
 
 
-def affected_events(raw_events: DataFrame, pulls: DataFrame, new_windows: DataFrame, cutoff) -> DataFrame:
-    """Event ids revised at or after ``cutoff`` or whose window covers a newly loaded hour.
+def newly_loaded(since) -> Column:
+    """The condition that tells new rows: ``since`` itself, or a load time at or after it."""
+    return since if isinstance(since, Column) else F.col("ingest_time") >= utc_timestamp(since)
+
+
+def affected_events(raw_events: DataFrame, pulls: DataFrame, new_windows: DataFrame, since) -> DataFrame:
+    """Event ids with a newly loaded revision or a window that covers a newly loaded hour.
 
     Newly loaded hours are reduced to distinct hours before the bucketed
     window join, so the check costs one pass over the new loads.
     """
-    since = utc_timestamp(cutoff)
-    revised = raw_events.filter(F.col("ingest_time") >= since).select("event_id")
-    new_hours = pulls.filter(F.col("ingest_time") >= since).select("hour_ts").distinct()
+    revised = raw_events.filter(newly_loaded(since)).select("event_id")
+    new_hours = pulls.filter(newly_loaded(since)).select("hour_ts").distinct()
     buckets = window_hour_buckets(new_windows)
     covered = (
         new_hours.withColumn("_bucket", F.date_trunc("hour", "hour_ts"))
@@ -217,23 +221,25 @@ def affected_events(raw_events: DataFrame, pulls: DataFrame, new_windows: DataFr
 
 
 def affected_refresh(
-    store: TableStore, raw_events: DataFrame, pulls: DataFrame, cutoff, k: float = 3.0, min_hours: int = 48
+    store: TableStore, raw_events: DataFrame, pulls: DataFrame, since, k: float = 3.0, min_hours: int = 48
 ) -> ModelTables:
-    """Replace every staged and mart row of events touched by loads since ``cutoff``.
+    """Replace every staged and mart row of events touched by new loads.
 
-    Events that lost a phase lose their mart row.  A rerun with no new loads
-    selects no event and changes nothing.
+    New rows are those loaded at or after ``since``, or those that ``since`` selects
+    if it is a condition on both raw tables.  Events that lost a phase lose
+    their mart row.  A rerun with no new loads selects no event and changes
+    nothing.  If a table is absent, as after a first build that was stopped,
+    all are built in full.
     """
-    old_latest = store.read(*LATEST)
-    if old_latest is None:
+    old_latest, old_windows, old_mart = store.read(*LATEST), store.read(*WINDOWS), store.read(*MART)
+    if old_latest is None or old_windows is None or old_mart is None or not aligned_table(store).exists():
         return full_build(store, raw_events, pulls, k, min_hours)
-    old_windows = store.read(*WINDOWS)
-    ids_raw = raw_events.filter(F.col("ingest_time") >= utc_timestamp(cutoff)).select("event_id").distinct()
+    ids_raw = raw_events.filter(newly_loaded(since)).select("event_id").distinct()
     revised_latest = conform_latest(latest_revision(raw_events.join(ids_raw, "event_id", "left_semi").select(*RAW_EVENT_COLUMNS)))
     latest = store.write_snapshot(keyed_upsert(old_latest, revised_latest, ["event_id"]), *LATEST)
     windows_all = event_windows(latest)
     affected = store.spark.createDataFrame([], "event_id string").unionByName(
-        affected_events(raw_events, pulls, windows_all, cutoff)
+        affected_events(raw_events, pulls, windows_all, since)
     )
     affected = cut_lineage(affected)
     new_windows = windows_all.join(affected, "event_id", "left_semi")
@@ -253,7 +259,6 @@ def affected_refresh(
     touched = table.read(ALIGNED_SCHEMA, days).join(affected, "event_id", "left_semi")
     hourly = att.hourly_attention_from_aligned(touched)
     recomputed = att.spike_mart(hourly, att.windows_as_events(new_windows), k, min_hours)
-    old_mart = store.read(*MART)
     mart = store.write_snapshot(old_mart.join(affected, "event_id", "left_anti").unionByName(recomputed), *MART)
     # Last, so a run that starts again after a stop still knows the old windows.
     windows = store.write_snapshot(keyed_upsert(old_windows, new_windows, ["event_id"]), *WINDOWS)

@@ -10,7 +10,7 @@ each input partition is parsed independently, with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlens.functions.text import decode_utf8, dump_tokens, strict_long
@@ -90,9 +90,14 @@ def manifest_files(manifests: DataFrame) -> DataFrame:
     )
 
 
+def manifest_event_time() -> Column:
+    """The event time of a manifest; NULL if it has none or it cannot be read."""
+    return F.try_to_timestamp(F.col("event.event_time_utc"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+
+
 def window_file_names(manifests: DataFrame) -> DataFrame:
     """Hourly dump names from pre_hours before to post_hours after each manifest's event hour."""
-    t = F.date_trunc("hour", F.try_to_timestamp(F.col("event.event_time_utc"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
+    t = F.date_trunc("hour", manifest_event_time())
     lo = F.timestamp_add("HOUR", -F.col("window.pre_hours"), t)
     hi = F.timestamp_add("HOUR", F.col("window.post_hours"), t)
     usable = manifests.filter(t.isNotNull() & lo.isNotNull() & hi.isNotNull() & (lo <= hi))
@@ -151,17 +156,19 @@ def top_titles_per_hour(rows: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("date", "hour", F.col("view_rank").cast("int"), "project", "article", "views")
 
 
-def read_dump_files(spark, paths: list[str]) -> DataFrame:
+def read_dump_files(spark, paths: list[str], line_end: str | None = "\n") -> DataFrame:
     """Landed hourly dump files (gzip text) as (file_name, line) rows.
 
     Hadoop's codecs decompress ``.gz`` transparently; each file is one
     unsplittable task, so parallelism follows the file count.  Lines are
-    split on LF only (a CR stays in the line and is stripped later), and the
+    split on LF only (a CR stays in the line and is stripped later) or, with
+    ``line_end=None``, on LF, CR and the pair.  The
     raw bytes are kept: the text source does not validate UTF-8, so the line
     is turned back into binary and decoded by ``decode_lines`` like any
     landed line.  The file name comes from the file's metadata column.
     """
-    raw = spark.read.option("lineSep", "\n").text(paths)
+    reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
+    raw = reader.text(paths)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").cast("binary").alias("line"),
