@@ -128,14 +128,13 @@ def climbed(leaves: DataFrame, levels: int) -> list[DataFrame]:
     return feet
 
 
-def proven(feet: list[DataFrame], above: DataFrame, levels: int) -> DataFrame:
+def proven(feet: list[DataFrame], above: DataFrame | None, levels: int) -> DataFrame:
     """The leaves with ``proof`` and the digest ``top`` of their tree.
 
-    ``above`` (tree, proof) holds what each root's own proof adds.
+    ``above`` (tree, proof) holds what each root's own proof adds; without it that is nothing.
     """
-    if len(feet) == 1:
-        return feet[0].join(above, "tree").withColumn("top", F.col("digest"))
-    roots = feet[-1].select("tree", "place", F.col("digest").alias("top")).join(above, "tree")
+    roots = feet[-1].withColumn("top", F.col("digest"))
+    roots = roots.withColumn("proof", F.array().cast("array<string>")) if above is None else roots.join(above, "tree")
     for nodes in reversed(feet[:-1]):
         schema = StructType([*nodes.schema.fields, *roots.select("proof", "top").schema.fields])
         names = nodes.columns
@@ -171,7 +170,6 @@ def merkle_manifest(rows: DataFrame, key: str = "doc_id", group: str = "source",
     groups = leaves[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     upper = climbed(numbered(groups, "tree", ["name"]), levels)
     root = upper[-1].select("digest").first()
-    nothing = rows.sparkSession.range(1).select(F.lit("").alias("tree"), F.array().cast("array<string>").alias("proof"))
-    above = stored(proven(upper, nothing, levels).select(F.col("name").alias("tree"), "proof"), "group-proofs")
+    above = stored(proven(upper, None, levels).select(F.col("name").alias("tree"), "proof"), "group-proofs")
     found = proven(leaves, above, levels)
     return found.select("row.*", F.col("top").alias("subroot"), F.lit(root and root[0]).cast("string").alias("root"), "proof")

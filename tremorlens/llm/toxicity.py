@@ -9,13 +9,12 @@ calibrated on labelled documents, give its score.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlens.llm.bpe import Recent
@@ -25,8 +24,9 @@ from tremorlens.llm.words import blocks, split
 
 # Labelled documents learned from at most, those with the smallest key hashes.
 SAMPLE_DOCUMENTS = 20_000
-TOXIC_WORDS = 3_000
+# Common ordinary words tried against the first pair of dictionaries, at most.
 ORDINARY_WORDS = 20_000
+# Content of a dictionary; the words that tell the most, or are the most common, are kept.
 DICTIONARY_BYTES = 24_000
 # Log-likelihood ratio from which a word is typical of toxic documents, not there by chance.
 TYPICAL = 28.0
@@ -94,12 +94,23 @@ class ToxicityModel:
         return np.array([sum(best.values()) for best in strongest], float)
 
 
-def _typical(toxic: int, ordinary: int, all_toxic: int, all_ordinary: int) -> float:
+def _typical(all_toxic: int, all_ordinary: int) -> Column:
     """Log-likelihood ratio for a word being more frequent in toxic documents; 0 if it is not ten times as frequent."""
-    if toxic * all_ordinary <= 10 * ordinary * all_toxic:
-        return 0.0
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
     share = (toxic + ordinary) / (all_toxic + all_ordinary)
-    return 2 * (toxic * math.log(toxic / all_toxic / share) + (ordinary * math.log(ordinary / all_ordinary / share) if ordinary else 0))
+    gain = lambda n, every: F.when(n > 0, n * F.log(n / every / share)).otherwise(0.0)
+    return F.when(toxic * all_ordinary > 10 * ordinary * all_toxic, 2 * (gain(toxic, all_toxic) + gain(ordinary, all_ordinary))).otherwise(0.0)
+
+
+def _common_from(counts: DataFrame, most: int) -> int:
+    """The smallest count that no more than ``most`` ordinary words reach."""
+    held, least = 0, 1
+    for r in counts.where("ordinary > 0").groupBy("ordinary").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("ordinary")).collect():
+        held += r["words"]
+        if held > most:
+            return r["ordinary"] + 1
+        least = r["ordinary"]
+    return least
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
@@ -130,10 +141,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     all_toxic, all_ordinary = (int(x or 0) for x in totals)
     if not all_toxic or not all_ordinary:
         return ToxicityModel([], [], Isotonic(*(np.zeros(0),) * 3))
-    often = counts.where((F.col("toxic") >= 3) & (F.length("word") >= 3) & (F.col("toxic") * all_ordinary > 10 * F.col("ordinary") * all_toxic))
-    found = [(_typical(r["toxic"], r["ordinary"], all_toxic, all_ordinary), bytes(r["word"])) for r in often.orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).collect()]
-    toxic = [word for weight, word in sorted(found) if weight > TYPICAL]
-    common = [bytes(r["word"]) for r in counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS).collect()]
+    telling = counts.where((F.col("toxic") >= 3) & (F.length("word") >= 3)).withColumn("weight", _typical(all_toxic, all_ordinary)).where(F.col("weight") > TYPICAL)
+    toxic = [word for _, word in sorted((r["weight"], bytes(r["word"])) for r in telling.collect())]
+    often = counts.where(F.col("ordinary") >= _common_from(counts, ORDINARY_WORDS)).collect()
+    common = [word for _, word in sorted((-r["ordinary"], bytes(r["word"])) for r in often)]
     counts.unpersist()
     common = [w for w in common if w not in set(toxic)]
     # Ordinary words that the first pair of dictionaries takes for toxic go where the ordinary one surely holds them.

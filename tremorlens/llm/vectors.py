@@ -24,6 +24,9 @@ LEADING = 16
 GRID_DIMENSIONS = 2
 SHARD_ROWS = 4_096
 QUERY_BLOCK = 1_024
+# Rows compared at once, and pairs whose original vectors are multiplied at once.
+ROWS_AT_ONCE = 128
+PAIRS_AT_ONCE = 4_096
 
 
 def usable(vector: str) -> Column:
@@ -64,27 +67,35 @@ def principal_axes(vectors: DataFrame, vector: str) -> np.ndarray:
     return np.linalg.eigh(np.array([r["v"] for r in rows]).reshape(size, size))[1][:, ::-1] if rows else np.zeros((0, 0))
 
 
-def close_pairs(x: np.ndarray, y: np.ndarray, turned_x: np.ndarray, turned_y: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of x and y whose cosine is at least ``least``.
+def close_pairs(x: np.ndarray, y: np.ndarray, turned_x: np.ndarray, turned_y: np.ndarray, least: float, same: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Rows i of x and j of y whose cosine is at least ``least``; only i < j if both are the ``same`` rows.
 
     ``turned`` are unit vectors along the principal axes.  Products grow by blocks of
     dimensions; a pair is given up once what is left of both vectors cannot lift
     its cosine to the threshold.  What remains is decided on the original vectors.
+    However many pairs are close, only few vectors are copied at a time.
     """
     size = turned_x.shape[1]
-    rest = lambda t, at: np.sqrt(np.maximum((t[:, at:] ** 2).sum(1), 0))
-    at = min(LEADING, size)
-    dots = turned_x[:, :at] @ turned_y[:, :at].T
-    i, j = np.nonzero(dots + np.outer(rest(turned_x, at), rest(turned_y, at)) >= least - 1e-9)
-    dots = dots[i, j]
-    while at < size and len(i):
-        end = min(at + LEADING, size)
-        dots = dots + (turned_x[i, at:end] * turned_y[j, at:end]).sum(1)
-        at = end
-        open_ = dots + rest(turned_x, at)[i] * rest(turned_y, at)[j] >= least - 1e-9
-        i, j, dots = i[open_], j[open_], dots[open_]
-    exact = (x[i] * y[j]).sum(1) / (np.linalg.norm(x[i], axis=1) * np.linalg.norm(y[j], axis=1))
-    return i[exact >= least], j[exact >= least]
+    ends = [*range(min(LEADING, size), size, LEADING), size]
+    rest_x, rest_y = ({at: np.sqrt(np.maximum((t[:, at:] ** 2).sum(1), 0)) for at in ends} for t in (turned_x, turned_y))
+    norm_x, norm_y = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
+    found = []
+    for top in range(0, len(x), ROWS_AT_ONCE):
+        rows, at = slice(top, top + ROWS_AT_ONCE), ends[0]
+        dots = turned_x[rows, :at] @ turned_y[:, :at].T
+        near = dots + np.outer(rest_x[at][rows], rest_y[at]) >= least - 1e-9
+        i, j = np.nonzero(np.triu(near, top + 1) if same else near)
+        i, dots = i + top, dots[i, j]
+        for end in ends[1:]:
+            dots = dots + (turned_x[i, at:end] * turned_y[j, at:end]).sum(1)
+            at = end
+            open_ = dots + rest_x[at][i] * rest_y[at][j] >= least - 1e-9
+            i, j, dots = i[open_], j[open_], dots[open_]
+        for start in range(0, len(i), PAIRS_AT_ONCE):
+            a, b = i[start : start + PAIRS_AT_ONCE], j[start : start + PAIRS_AT_ONCE]
+            exact = (x[a] * y[b]).sum(1) / (norm_x[a] * norm_y[b])
+            found.append((a[exact >= least], b[exact >= least]))
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
 def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.98) -> DataFrame:
@@ -135,9 +146,8 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
                 for low, high in zip(starts[:-1], starts[1:]):
                     cut = low + int(np.searchsorted(side[low:high], 1))
                     other = slice(cut, high) if cut < high else slice(low, high)
-                    i, j = close_pairs(x[low:cut], x[other], turned[low:cut], turned[other], least)
+                    i, j = close_pairs(x[low:cut], x[other], turned[low:cut], turned[other], least, same=cut == high)
                     j = j + other.start - low
-                    i, j = i[i < j], j[i < j]
                     links = np.bincount(i, copies[low:high][j], high - low) + np.bincount(j, copies[low:high][i], high - low)
                     forest = Forest(high - low)
                     for a, b in zip(i.tolist(), j.tolist()):
