@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tests import golden
 from tremorlens.operators import attention as att
 from tremorlens.operators.align import event_pageview_alignment
@@ -139,3 +141,18 @@ def test_manifest_window_names(spark):
     names = sorted(r.filename for r in window_file_names(manifests).collect())
     assert len(names) == 31
     assert names[0] == "pageviews-20190705-210000.gz" and names[-1] == "pageviews-20190707-030000.gz"
+
+
+def test_article_spikes(spark, tmp_path):
+    """Values derived by hand from the made-up series; article a2 has no baseline and no row."""
+    from tremorlens.jobs.attention import article_event_spike
+
+    for name, rows in zip(("quake_events_raw", "pageview_pulls"), golden.frames(spark)):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = {r["article"]: tuple(r) for r in article_event_spike(spark, str(tmp_path)).collect()}
+    assert found == {
+        "a1": ("A", "en.wikipedia", "a1", 100.0, 10.0, 300, 130.0, True, 3, 4),
+        "b": ("B", "en.wikipedia", "b", 10.0, None, 50, None, None, 1, 1),
+        "c": ("C", "en.wikipedia", "c", 0.0, 0.0, 0, 0.0, True, 2, 1),
+        "e": ("E", "en.wikipedia", "e", 20.0, pytest.approx(14.1421356237), 25, pytest.approx(62.4264068712), False, 2, 1),
+    }

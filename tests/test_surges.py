@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tests.compare import normalise
 from tremorlens.jobs import attention, feeds
 from tremorlens.operators import attention as att
+from tremorlens.operators.attribution import attributed_hours
 from tremorlens.operators.places import local_articles, scoped_hours
+from tremorlens.operators.series import reconciled_hours
 from tremorlens.operators.surges import title_surges
 
 HOUR = dt.timedelta(hours=1)
@@ -141,3 +143,36 @@ def test_response_curve_matches_plain_ratios(spark, sf01):
         ratios = [x for _, x in rows]
         assert (r["observations"], r["quakes"]) == (len(rows), len({e for e, _ in rows}))
         assert close(r["mean_ratio"], fmean(ratios)) and close(r["median_ratio"], median(ratios))
+
+
+def test_attribution_recovers_made_up_quakes(spark):
+    curve = [0.85**k for k in range(73)]
+    quakes = {"main": (0, 50_000.0, 6.8), "after": (10, 400.0, 3.0), "other": (40, 8_000.0, 5.0), "late": (200, 900.0, None)}
+    usual = 30.0
+    draws = lambda name, hour: quakes[name][1] * curve[hour - quakes[name][0]] if 0 <= hour - quakes[name][0] < 73 else 0.0
+    views = {h: round(usual + sum(draws(q, h) for q in quakes)) for h in range(-20, 290)}
+    rows = [(q, START + h * HOUR, h - at, views[h]) for q, (at, _, _) in quakes.items() for h in range(max(at - 20, -20), at + 73)]
+    hourly = spark.createDataFrame(rows, "event_id string, hour_ts timestamp, hours_from_event bigint, total_views bigint")
+    found = attributed_hours(hourly, spark.createDataFrame([(q, m) for q, (_, _, m) in quakes.items()], "event_id string, magnitude double")).collect()
+    hours: dict = {}
+    sums = dict.fromkeys(quakes, 0.0)
+    for r in found:
+        hours.setdefault(r["hour_ts"], [r["total_views"] - r["usual_views"]])[0] -= r["attributed_views"]
+        sums[r["event_id"]] += r["attributed_views"]
+    assert all(abs(left[0]) < 1e-6 * max(views.values()) for left in hours.values())
+    whole = {q: sum(draws(q, h) for h in views) for q in quakes}
+    assert sums["main"] == pytest.approx(whole["main"], rel=0.05)
+    assert sums["other"] == pytest.approx(whole["other"], rel=0.2)
+    # The small aftershock is not credited with the main shock's views.
+    assert sums["after"] < 0.05 * whole["main"]
+    assert attributed_hours(hourly.limit(0), spark.createDataFrame([], "event_id string, magnitude double")).count() == 0
+
+
+def test_dumps_and_pulls_side_by_side(spark):
+    at = lambda h: START + h * HOUR
+    pulled = [("de.wikipedia", "A", at(0), 5), ("de.wikipedia", "A", at(1), None), ("de.wikipedia", "B", at(0), 7), ("de.wikipedia", "B", at(9), 7)]
+    dumped = [("de", "A", 1, at(0)), ("de.m", "A", 2, at(0)), ("de.wikipedia", "A", 4, at(0)), ("de", "A", 3, at(1)), ("de", "a", 9, at(0)), ("de.m.m", "A", 9, at(0)), ("de.wikiquote", "A", 9, at(0)), ("fr", "A", 9, at(0)), ("de", "B", 6, at(1))]
+    pulls = spark.createDataFrame(pulled, "project string, article string, hour_ts timestamp, views bigint")
+    rows = spark.createDataFrame(dumped, "project string, article string, views bigint, hour_ts timestamp")
+    found = reconciled_hours(pulls, rows, rows.select("hour_ts").distinct()).drop("project").collect()
+    assert {tuple(r) for r in found} == {("A", at(0), 5, 7, 2), ("A", at(1), None, 3, None), ("B", at(0), 7, None, None), ("B", at(1), None, 6, None)}

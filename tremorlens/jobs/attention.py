@@ -14,6 +14,7 @@ from tremorlens.jobs import common
 from tremorlens.operators import attention as att
 from tremorlens.operators.align import event_pageview_alignment as align_rows
 from tremorlens.operators.align import restrict_to_windows
+from tremorlens.operators.attribution import attributed_hours
 from tremorlens.operators.events import event_windows
 from tremorlens.operators.events import latest_revision as latest_rows
 from tremorlens.operators.events import revision_history
@@ -218,3 +219,10 @@ def quake_response_curve(spark: SparkSession, root: str) -> DataFrame:
     windows = common.windows(spark, root)
     hourly = att.hourly_attention_from_series(windows, att.hourly_series(deduped_rows(spark, root, windows)))
     return att.response_curve(hourly, att.spike_mart(hourly, att.windows_as_events(windows)))
+
+
+def overlapping_quake_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly views after each quake, divided among the quakes whose response phases share the hour."""
+    windows = common.windows(spark, root)
+    hourly = att.hourly_attention_from_series(windows, att.hourly_series(deduped_rows(spark, root, windows)))
+    return attributed_hours(hourly, att.windows_as_events(windows))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlens.jobs import common
+from tremorlens.operators.series import reconciled_hours, series_dedup
 from tremorlens.operators.surges import title_surges
 from tremorlens.plans import archive_loads, dump_loads
 from tremorlens.session import run_dir
@@ -213,3 +214,14 @@ def title_surge_scan(spark: SparkSession, root: str, manifest_id: int | None = N
     hours = [r[0] for r in landed.select(F.unix_micros(hour)).distinct().collect()]
     event = manifests.filter(F.col("manifest_id") == manifest_id).select(F.unix_micros(F.date_trunc("hour", dumps.manifest_event_time()))).first()[0]
     return title_surges(rows, hours if event is not None else [], event or 0)
+
+
+def dump_api_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly views of every pulled title from the dump files beside those from the API."""
+    hour = F.timestamp_add("HOUR", F.col("hour"), F.col("date").cast("timestamp")).alias("hour_ts")
+    lines = _lines(spark, root)
+    landed = dumps.file_calendar(lines.select("file_name").distinct()).filter("name_valid").select(hour).distinct()
+    dumped = dumps.parse_lines(dumps.decode_lines(lines)).filter(F.col("hour").isNotNull()).select("project", "article", "views", hour)
+    pulls = common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"])
+    pulled = series_dedup(pulls.filter((F.col("agent") == "user") & (F.col("access") == "all-access")))
+    return reconciled_hours(pulled, dumped, landed)

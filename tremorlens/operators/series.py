@@ -203,3 +203,20 @@ def watch_coverage(pulls: DataFrame, watchlist: DataFrame, agent: str = "user")
         (expected - observed).alias("missing_hours"),
         "last_seen_hour",
     )
+
+
+def reconciled_hours(pulled: DataFrame, dumped: DataFrame, dump_hours: DataFrame) -> DataFrame:
+    """Views of each pulled title and hour by both sources, and how far they differ.
+
+    ``pulled`` has one row per title and hour.  Rows of ``dumped`` carry project codes: a
+    language stands for its Wikipedia, and so does the language with '.m' (mobile pages).
+    Only titles that were pulled and the hours in ``dump_hours`` are compared.
+    """
+    title, hour = ["project", "article"], ["project", "article", "hour_ts"]
+    code = F.regexp_replace("project", r"\.m\z", "")
+    project = F.when(F.col("project").endswith(".wikipedia"), F.col("project")).when(~F.contains(code, F.lit(".")), F.concat(code, F.lit(".wikipedia")))
+    dumped = dumped.withColumn("project", project).groupBy(*hour).agg(F.sum("views").alias("dump_views"))
+    dumped = dumped.join(pulled.select(*title).distinct(), title, "left_semi")
+    pulled = pulled.join(dump_hours, "hour_ts", "left_semi").select(*hour, F.col("views").alias("api_views"))
+    both = pulled.join(dumped, hour, "full")
+    return both.select(*hour, "api_views", "dump_views", (F.col("dump_views") - F.col("api_views")).alias("difference"))
