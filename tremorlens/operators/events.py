@@ -2,7 +2,7 @@
 
 The raw feed table is append-only: one row per event revision per feed
 load.  ``latest_revision`` keeps the newest whole row of every event with a
-single hash aggregation (``max`` over an ordering struct).  Unlike a
+single aggregation (``max`` over an ordering struct).  Unlike a
 ``row_number`` window, the aggregation is combined map-side before the
 shuffle, so an event with millions of revisions (a main shock) costs one
 partial row per input partition instead of one giant sorted group.

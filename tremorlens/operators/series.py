@@ -3,7 +3,7 @@
 The series key of a pageview row is (project, article, hour_ts, agent,
 access).  Overlapping 25-hour API pulls report the same key many times,
 sometimes with different counts; these operators measure and remove that.
-Every grouping below is a hash aggregation with map-side partial
+Every grouping below is an aggregation with map-side partial
 aggregation, so a hot article is combined before it is shuffled.
 """
 
