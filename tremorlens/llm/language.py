@@ -110,8 +110,14 @@ def fit_language(docs: DataFrame, key: str = "doc_id", text: str = "text", langu
             out.append(b"".join(data[at : at + WINDOW].ljust(WINDOW, b"\0") for at in (i * last // SAMPLE_WINDOWS for i in range(SAMPLE_WINDOWS))))
         return [pa.array(out, pa.binary())]
 
-    known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(key, text, F.col(language).alias("y"))
-    cut = with_computed(known, "sample binary", drawn).select("y", "sample", F.xxhash64(key).alias("order"))
+    order = F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key)).alias("order")
+    known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(text, order, F.col(language).alias("y"))
+    sizes = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
+    if sizes:
+        # About twice the sample goes on from common languages, however many documents they have.
+        size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("y")]
+        known = known.where(F.pmod("order", F.lit(1 << 31)) / float(1 << 31) * size <= 2 * SAMPLE_DOCUMENTS)
+    cut = with_computed(known, "sample binary", drawn).select("y", "sample", "order")
     rank = F.row_number().over(Window.partitionBy("y").orderBy("order", "sample"))
     rows = cut.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS).select("y", "sample").collect()
     languages = sorted({r["y"] for r in rows})
