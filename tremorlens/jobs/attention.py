@@ -14,14 +14,18 @@ from tremorlens.jobs import common
 from tremorlens.operators import attention as att
 from tremorlens.operators.align import event_pageview_alignment as align_rows
 from tremorlens.operators.align import restrict_to_windows
+from tremorlens.operators.article_surges import article_surges, with_quakes
 from tremorlens.operators.attribution import attributed_hours
 from tremorlens.operators.events import event_windows
 from tremorlens.operators.events import latest_revision as latest_rows
 from tremorlens.operators.events import revision_history
 from tremorlens.operators.places import local_articles, scoped_hours
 from tremorlens.operators.quality import declared_tests, report_failures
+from tremorlens.operators.sequences import quake_sequences, sequence_windows
 from tremorlens.operators.series import series_dedup
+from tremorlens.operators.verdicts import verdict_delay, verdicts_by_wait
 from tremorlens.plans.models import build_aligned_table, publish_checked
+from tremorlens.session import cut_lineage
 from tremorlens.sources.landed import read_table
 
 
@@ -149,15 +153,19 @@ def true_peak_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _user_views(spark: SparkSession, root: str) -> DataFrame:
+    """Pulled rows of user views.  Only 'all-access' rows count, as these include the desktop and mobile ones."""
+    rows = att.agent_filter(common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"]))
+    return rows.filter(F.col("access") == "all-access")
+
+
 def deduped_rows(spark: SparkSession, root: str, windows: DataFrame) -> DataFrame:
     """User views in some window, one row per article and hour.
 
-    Only 'all-access' rows count, as these include the desktop and mobile ones.
     Rows are dropped by parts of the series key before the shuffle, which
     leaves whole series to the deduplication.
     """
-    rows = att.agent_filter(common.pulls(spark, root, ["project", "article", "hour_ts", "views", "agent", "access", "ingest_time"]))
-    return series_dedup(restrict_to_windows(rows.filter(F.col("access") == "all-access"), windows))
+    return series_dedup(restrict_to_windows(_user_views(spark, root), windows))
 
 
 def deduped_attention_spike(spark: SparkSession, root: str, k: float = 3.0, min_hours: int = 48) -> DataFrame:
@@ -226,3 +234,39 @@ def overlapping_quake_attribution(spark: SparkSession, root: str) -> DataFrame:
     windows = common.windows(spark, root)
     hourly = att.hourly_attention_from_series(windows, att.hourly_series(deduped_rows(spark, root, windows)))
     return attributed_hours(hourly, att.windows_as_events(windows))
+
+
+def quake_sequence_spike(spark: SparkSession, root: str, radius_km: float = 100.0, hours: int = 72) -> DataFrame:
+    """Spike metrics per earthquake sequence, so that a main shock is not part of its aftershocks' baselines."""
+    sequences = cut_lineage(quake_sequences(common.latest(spark, root), radius_km, hours))
+    windows = sequence_windows(sequences)
+    hourly = att.hourly_attention_from_series(windows, att.hourly_series(deduped_rows(spark, root, windows)))
+    mart = att.spike_mart(hourly, att.windows_as_events(windows)).withColumnRenamed("event_id", "sequence_id").drop("magnitude")
+    return mart.join(sequences, "sequence_id").select(
+        *sequences.columns,
+        "baseline_avg_views_per_hour",
+        "baseline_stddev_views_per_hour",
+        "spike_threshold",
+        "peak_hourly_views",
+        "peak_to_baseline_ratio",
+        "hours_above_threshold",
+        "spike_area_above_baseline",
+        "spike_detected",
+        "baseline_hours_observed",
+        "response_hours_observed",
+    )
+
+
+def spike_verdict_delay(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
+    """How many spike verdicts were already right after each day of waiting for late loads."""
+    windows = common.windows(spark, root)
+    verdicts = cut_lineage(verdicts_by_wait(windows, restrict_to_windows(_user_views(spark, root), windows), days))
+    return verdict_delay(verdicts, days)
+
+
+def article_surge_attribution(spark: SparkSession, root: str, radius_km: float = 100.0) -> DataFrame:
+    """Every surge in an article's own series, with the strongest quakes that could explain it."""
+    series = series_dedup(_user_views(spark, root)).filter(F.col("views").isNotNull()).select("project", "article", "hour_ts", "views")
+    latest = common.latest(spark, root)
+    places = read_table(spark, root, "article_places", ["project", "article", "latitude", "longitude"])
+    return with_quakes(cut_lineage(article_surges(series)), event_windows(latest), local_articles(latest, places, radius_km))

@@ -11,7 +11,9 @@ from tremorlens.functions.text import title_path_segment
 from tremorlens.jobs import common
 from tremorlens.operators.events import RAW_EVENT_COLUMNS
 from tremorlens.functions.times import hour_stamp
-from tremorlens.operators.series import missing_runs
+from tremorlens.operators.events import event_windows
+from tremorlens.operators.places import local_articles
+from tremorlens.operators.series import HOUR_MICROS, missing_runs, needed_runs
 from tremorlens.sources import api, feed
 from tremorlens.sources.landed import read_table
 
@@ -74,7 +76,10 @@ def duplicate_api_requests(spark: SparkSession, root: str) -> DataFrame:
     return api.repeated_requests(_bodies(spark, root))
 
 
-def gap_refill_plan(spark: SparkSession, root: str, base_url: str = "https://api.example.org/pageviews") -> DataFrame:
+REFILL_API_BASE = "https://api.example.org/pageviews"
+
+
+def gap_refill_plan(spark: SparkSession, root: str, base_url: str = REFILL_API_BASE) -> DataFrame:
     """One request per run of hours that a watched title's series lacks within the span of all pulls."""
     rows = common.pulls(spark, root, ["project", "article", "hour_ts", "agent", "access"])
     covered = rows.filter((F.col("agent") == "user") & (F.col("access") == "all-access"))
@@ -87,3 +92,19 @@ def gap_refill_plan(spark: SparkSession, root: str, base_url: str = "https://api
     start, end = hour_stamp(F.col("start")), hour_stamp(F.col("end"))
     url = api.request_url(base_url, start, end).alias("url")
     return runs.select("project", "article", start.alias("start_stamp"), end.alias("end_stamp"), F.col("missing_hours").cast("bigint").alias("missing_hours"), url)
+
+
+def quake_article_pull_plan(
+    spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2024, 7, 1), radius_km: float = 100.0, base_url: str = REFILL_API_BASE, lag_hours: int = 2
+) -> DataFrame:
+    """The requests that complete the series of every article about a place near a quake, around that quake."""
+    latest = common.latest(spark, root)
+    places = read_table(spark, root, "article_places", ["project", "article", "latitude", "longitude"])
+    wanted = local_articles(latest, places, radius_km).join(event_windows(latest), "event_id")
+    rows = common.pulls(spark, root, ["project", "article", "hour_ts", "agent", "access"])
+    covered = rows.filter((F.col("agent") == "user") & (F.col("access") == "all-access"))
+    now = now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
+    last = int(now.timestamp()) * 1_000_000 - lag_hours * HOUR_MICROS
+    runs = needed_runs(wanted, covered, last)
+    start, end = hour_stamp(F.col("start")), hour_stamp(F.col("end"))
+    return runs.select("project", "article", start.alias("start_stamp"), end.alias("end_stamp"), "hours", "quakes", api.request_url(base_url, start, end).alias("url"))

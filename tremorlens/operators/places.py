@@ -25,7 +25,8 @@ def distance_km(lat_a, lon_a, lat_b, lon_b) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def _cube(width: float) -> list[Column]:
+def earth_cube(width: float) -> list[Column]:
+    """Which cube of ``width`` km a row's latitude and longitude lie in, axis by axis."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
     return [F.floor(a * EARTH_RADIUS_KM / width) for a in axes]
@@ -39,9 +40,9 @@ def local_articles(events: DataFrame, places: DataFrame, radius_km: float) -> Da
     width = max(float(radius_km), 1.0)
     located = lambda df: df.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     steps = F.array(*(F.array(*map(F.lit, s)) for s in product((-1, 0, 1), repeat=3)))
-    near = located(events).select("event_id", "latitude", "longitude", F.array(*_cube(width)).alias("_own"), F.explode(steps).alias("_step"))
+    near = located(events).select("event_id", "latitude", "longitude", F.array(*earth_cube(width)).alias("_own"), F.explode(steps).alias("_step"))
     near = near.select("event_id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), F.zip_with("_own", "_step", lambda a, b: a + b).alias("_cube"))
-    laid = located(places).select("project", "article", "latitude", "longitude", F.array(*_cube(width)).alias("_cube"))
+    laid = located(places).select("project", "article", "latitude", "longitude", F.array(*earth_cube(width)).alias("_cube"))
     close = distance_km("_lat", "_lon", "latitude", "longitude") <= float(radius_km)
     return near.join(laid, "_cube").filter(close).select("event_id", "project", "article").distinct()
 

@@ -102,6 +102,37 @@ def missing_runs(covered: DataFrame, titles: DataFrame, first: int, last: int) -
     return holes.filter(F.col("missing_hours") > 0).select("project", "article", start.alias("start"), end.alias("end"), "missing_hours")
 
 
+def needed_runs(wanted: DataFrame, covered: DataFrame, last: int) -> DataFrame:
+    """Whole runs of hours that events need of a title and its series lacks: project, article, start, end, hours, quakes.
+
+    ``wanted`` has project, article, window_start and window_end, one row per event and title.
+    A window needs the full hours from its start to its end, but none after ``last`` (epoch
+    microseconds).  ``covered`` has project, article and hour_ts.  ``quakes`` counts the events
+    that need an hour of the run.  An hour is listed once, however many events need it.
+    """
+    title, hour = ["project", "article"], F.lit(HOUR_MICROS)
+    first = F.ceil(F.unix_micros("window_start") / hour)
+    end = F.least(F.floor(F.unix_micros("window_end") / hour), F.lit(last // HOUR_MICROS))
+    spans = wanted.select(*title, first.alias("first"), end.alias("end")).filter("first <= end").groupBy(*title, "first", "end").agg(F.count(F.lit(1)).alias("n"))
+    # Each span adds only the hours that no earlier one reached.
+    reached = F.max("end").over(Window.partitionBy(*title).orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1))
+    fresh = spans.select(*title, F.greatest("first", reached + 1).alias("first"), "end").filter("first <= end")
+    have = covered.select(*title, F.floor(F.unix_micros("hour_ts") / hour).alias("hour")).distinct()
+    lacking = fresh.select(*title, F.explode(F.sequence("first", "end")).alias("hour")).join(have, [*title, "hour"], "left_anti")
+    # Running sums give the events begun by an hour, and those over before it.
+    marks = lacking.withColumn("lacks", F.lit(True))
+    for name, at in (("begun", F.col("first")), ("over", F.col("end") + 1)):
+        marks = marks.unionByName(spans.groupBy(*title, at.alias("hour")).agg(F.sum("n").alias(name)), allowMissingColumns=True)
+    in_time = Window.partitionBy(*title).orderBy("hour")
+    so_far = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = marks.select(*title, "hour", "lacks", *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("begun", "over"))).filter("lacks")
+    runs = counted.withColumn("run", F.col("hour") - F.row_number().over(in_time)).groupBy(*title, "run").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("end"), F.count(F.lit(1)).alias("hours"), (F.max("begun") - F.min("over")).alias("quakes")
+    )
+    at = lambda c: F.timestamp_micros(F.col(c) * hour)
+    return runs.select(*title, at("first").alias("start"), at("end").alias("end"), "hours", "quakes")
+
+
 def loaded_before(pulls: DataFrame, cutoff) -> DataFrame:
     return pulls.filter(F.col("ingest_time") < utc_timestamp(cutoff))
 
