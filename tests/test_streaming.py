@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.compare import normalise
 from tremorlens.jobs import attention, common, dumps, feeds
 from tremorlens.sources.landed import read_table
-from tremorlens.sources.store import TableStore
 from tremorlens.streaming import attention as stream_att
 from tremorlens.streaming import loads
+from tremorlens.streaming.changes import ChangingTable
 
 PULL_SCHEMA = (
     "project string, article string, hour_ts timestamp, views bigint, agent string, access string, "
@@ -80,7 +80,7 @@ def test_feed_stream_keeps_latest_revision(spark, sf01, tmp_path):
     docs = read_table(spark, sf01, "quake_feed_docs", ["doc_id", "fetched_at", "feed_url", "http_status", "body"])
     schema = "doc_id bigint, fetched_at timestamp, feed_url string, http_status int, body string"
     later = _land_two_waves(docs, str(tmp_path / "landing"), "fetched_at", "2024-04-01", files=2)
-    store = TableStore(spark, str(tmp_path / "tables"))
+    store = str(tmp_path / "tables")
     loads.feed_stream_latest(_stream(spark, str(tmp_path / "landing"), schema), store, str(tmp_path / "c"))
     later()
     got = loads.feed_stream_latest(_stream(spark, str(tmp_path / "landing"), schema), store, str(tmp_path / "c"))
@@ -94,7 +94,7 @@ def test_feed_stream_keeps_latest_revision(spark, sf01, tmp_path):
 def test_hourly_attention_stream_counts_late_rows(spark, sf01, tmp_path):
     pulls = common.pulls(spark, sf01)
     later = _land_two_waves(pulls, str(tmp_path / "landing"), "ingest_time", "2024-04-01")
-    store = TableStore(spark, str(tmp_path / "tables"))
+    store = str(tmp_path / "tables")
     windows = common.windows(spark, sf01)
     stream_att.stream_hourly_attention(_stream(spark, str(tmp_path / "landing"), PULL_SCHEMA, 2), windows, store, str(tmp_path / "c"))
     later()
@@ -105,7 +105,7 @@ def test_hourly_attention_stream_counts_late_rows(spark, sf01, tmp_path):
 def test_spike_mart_stream_equals_batch_mart(spark, sf01, tmp_path):
     pulls_later = _land_two_waves(common.pulls(spark, sf01), str(tmp_path / "lp"), "ingest_time", "2024-04-01")
     quakes_later = _land_two_waves(common.raw_events(spark, sf01), str(tmp_path / "lq"), "ingest_time", "2024-04-01", files=2)
-    store = TableStore(spark, str(tmp_path / "tables"))
+    store = str(tmp_path / "tables")
 
     def run():
         return stream_att.stream_spike_mart(
@@ -117,3 +117,17 @@ def test_spike_mart_stream_equals_batch_mart(spark, sf01, tmp_path):
     pulls_later()
     got = run()
     assert normalise(got.collect()) == normalise(attention.spike_mart(spark, sf01).collect())
+
+
+def test_a_change_leaves_earlier_files_alone(spark, tmp_path):
+    table = ChangingTable(spark, str(tmp_path / "t"), "a string, b bigint, n bigint", ["a", "b"])
+    rows = lambda *r: spark.createDataFrame(r, "a string, b bigint, n bigint")
+    files = lambda: {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    assert table.read().collect() == []
+    table.add(rows(("x", 1, 5), ("x", 2, 6), (None, 1, 7)))
+    before = files()
+    for _ in range(2):
+        # The second time stands for a batch repeated after a failure.
+        table.add(rows(("x", 2, None), (None, 1, 8), ("y", 1, 9)))
+    assert normalise(table.read().collect()) == normalise([("x", 1, 5), ("x", 2, None), (None, 1, 8), ("y", 1, 9)])
+    assert before and before.items() <= files().items()

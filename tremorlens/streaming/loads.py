@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlens.operators.events import LATEST_EVENT_COLUMNS, RAW_EVENT_COLUMNS, conform_latest
+from tremorlens.operators.events import conform_latest
 from tremorlens.sources import api, feed
 from tremorlens.sources.dumps import RAW_PAGEVIEW_COLUMNS, decode_lines, parse_lines, prefix_filter
-from tremorlens.sources.store import TableStore
+from tremorlens.sources.store import list_children
+from tremorlens.streaming.attention import LATEST_EVENT_SCHEMA, latest_winners
+from tremorlens.streaming.changes import ChangingTable
 from tremorlens.streaming.sinks import read_batches, run_available, write_batch
 
 RAW_PAGEVIEW_SCHEMA = "project string, article string, views bigint, date date, hour bigint, ingested_at timestamp"
@@ -28,20 +30,17 @@ QUARANTINE_SCHEMA = "id bigint, reject_reason string, fetched_at timestamp"
 def dump_stream_ingest(lines: DataFrame, table_path: str, checkpoint: str, keep_en: bool = False) -> DataFrame:
     """Parse landed dump lines as they arrive into the raw pageviews table.
 
-    Each micro-batch is stamped with its processing time as ``ingested_at``.
+    Each micro-batch is stamped with its processing time as ``ingested_at``.  Spark's own file
+    sink records the files of finished batches, so a repeated batch adds nothing twice.
     Returns the table after every available file has been processed.
     """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (lines and their distinct file names).
-        batch = batch.persist()
-        rows = prefix_filter(parse_lines(decode_lines(batch)), "en", keep=keep_en)
-        rows = rows.withColumn("ingested_at", F.current_timestamp()).select(*RAW_PAGEVIEW_COLUMNS)
-        write_batch(rows.sortWithinPartitions("date", "project", "article"), table_path, batch_id)
-        batch.unpersist()
-
-    run_available(lines.writeStream.foreachBatch(process), checkpoint)
-    return read_batches(lines.sparkSession, table_path, RAW_PAGEVIEW_SCHEMA)
+    spark = lines.sparkSession
+    rows = prefix_filter(parse_lines(decode_lines(lines)), "en", keep=keep_en)
+    rows = rows.withColumn("ingested_at", F.current_timestamp()).select(*RAW_PAGEVIEW_COLUMNS)
+    run_available(rows.writeStream.format("parquet").option("path", table_path), checkpoint)
+    if not list_children(spark, table_path):
+        return spark.createDataFrame([], RAW_PAGEVIEW_SCHEMA)
+    return spark.read.schema(RAW_PAGEVIEW_SCHEMA).parquet(table_path)
 
 
 def api_stream_ingest(bodies: DataFrame, table_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:
@@ -61,43 +60,16 @@ def read_quarantine(spark, quarantine_path: str) -> DataFrame:
     return read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
-def feed_stream_latest(docs: DataFrame, store: TableStore, checkpoint: str, layer: str = "stage", name: str = "events_latest") -> DataFrame:
+def feed_stream_latest(docs: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep the latest revision of every quake from feed documents as they arrive.
 
     The state store holds, per event, the greatest (updated_time,
     ingest_time, raw_payload, ...) struct seen so far; each micro-batch
-    emits only events whose winner changed, and those are upserted into the
+    emits only events whose winner changed, and those rows are added to the
     keyed table.  A late document with an older revision never wins, and a
-    replayed batch upserts the same rows again.
+    replayed batch adds the same rows again.
     """
-    raw = feed.flatten_features(docs).select(*RAW_EVENT_COLUMNS)
-    order = ["updated_time", "ingest_time", "raw_payload"]
-    rest = [c for c in RAW_EVENT_COLUMNS if c not in order and c != "event_id"]
-    best = raw.groupBy("event_id").agg(F.max(F.struct(*order, *rest)).alias("_w"))
-    winners = best.select("event_id", *[F.col(f"_w.{c}").alias(c) for c in RAW_EVENT_COLUMNS if c != "event_id"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        changed = conform_latest(batch).select(*LATEST_EVENT_COLUMNS)
-        store.upsert(changed, layer, name, ["event_id"])
-
-    run_available(winners.writeStream.outputMode("update").foreachBatch(process), checkpoint)
-    current = store.read(layer, name)
-    if current is None:
-        return docs.sparkSession.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _latest_types()))
-    return current
-
-
-def _latest_types():
-    types = {
-        "event_id": "string",
-        "event_time": "timestamp",
-        "latitude": "double",
-        "longitude": "double",
-        "depth_km": "double",
-        "magnitude": "double",
-        "magnitude_type": "string",
-        "place_description": "string",
-        "status": "string",
-        "last_updated_time": "timestamp",
-    }
-    return [(c, types[c]) for c in LATEST_EVENT_COLUMNS]
+    table = ChangingTable(docs.sparkSession, table_path, LATEST_EVENT_SCHEMA, ["event_id"])
+    winners = latest_winners(feed.flatten_features(docs))
+    run_available(winners.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.add(conform_latest(batch))), checkpoint)
+    return table.read()
