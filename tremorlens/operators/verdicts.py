@@ -58,14 +58,15 @@ def verdict_delay(verdicts: DataFrame, days: int) -> DataFrame:
     """Per whole day of waiting: how many final verdicts were undecided, confirmed, false alarms or missed."""
     final = verdicts.filter("wait_days is null and spike_detected is not null").select("event_id", F.col("spike_detected").alias("final"))
     early = verdicts.filter("wait_days is not null").select("event_id", "wait_days", F.col("spike_detected").alias("early"))
-    every = verdicts.sparkSession.range(1, days + 1).select(F.col("id").alias("wait_days"))
-    counts = early.join(final, "event_id").groupBy("wait_days").agg(
-        F.count_if(F.col("early") == F.col("final")).alias("confirmed"),
-        F.count_if(F.col("early") & ~F.col("final")).alias("false_alarms"),
-        F.count_if(~F.col("early") & F.col("final")).alias("missed"),
+    each_day = final.select("event_id", "final", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(days).cast("bigint"))).alias("wait_days"))
+    early_right = F.col("early") == F.col("final")
+    counts = each_day.join(early, ["event_id", "wait_days"], "left").groupBy("wait_days").agg(
+        F.count(F.lit(1)).alias("quakes"),
+        F.count_if(F.col("early").isNull()).alias("undecided"),
+        F.count_if(early_right).alias("confirmed"),
+        F.count_if(~early_right & F.col("early")).alias("false_alarms"),
+        F.count_if(~early_right & F.col("final")).alias("missed"),
     )
-    # One row with the number of quakes meets the few rows of days.
-    whole = every.join(F.broadcast(final.agg(F.count(F.lit(1)).alias("quakes"))), F.lit(True))
-    out = whole.join(counts, "wait_days", "left").fillna(0, ["confirmed", "false_alarms", "missed"])
-    undecided = F.col("quakes") - F.col("confirmed") - F.col("false_alarms") - F.col("missed")
-    return out.select("wait_days", "quakes", undecided.alias("undecided"), "confirmed", "false_alarms", "missed")
+    # Without any final verdict the days are listed all the same.
+    every = verdicts.sparkSession.range(1, days + 1).select(F.col("id").alias("wait_days"))
+    return every.join(counts, "wait_days", "left").fillna(0)
