@@ -156,3 +156,9 @@ def test_article_spikes(spark, tmp_path):
         "c": ("C", "en.wikipedia", "c", 0.0, 0.0, 0, 0.0, True, 2, 1),
         "e": ("E", "en.wikipedia", "e", 20.0, pytest.approx(14.1421356237), 25, pytest.approx(62.4264068712), False, 2, 1),
     }
+
+
+def test_the_hourly_series_is_broadcast_not_the_windows(spark):
+    _, hourly = _hourly(spark)
+    plan = hourly._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildLeft" in plan and "BuildRight" not in plan
