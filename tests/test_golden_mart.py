@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import golden
 from tremorlens.operators import attention as att
 from tremorlens.operators.align import event_pageview_alignment
 from tremorlens.operators.events import event_windows, events_latest
+from tremorlens.operators.quality import null_counts
 from tremorlens.plans import models
 
 
@@ -162,3 +164,14 @@ def test_the_hourly_series_is_broadcast_not_the_windows(spark):
     _, hourly = _hourly(spark)
     plan = hourly._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "BuildLeft" in plan and "BuildRight" not in plan
+
+
+def test_counted_alignment_has_the_failures_of_all_aligned_rows(spark):
+    raw, pulls = golden.frames(spark)
+    windows = event_windows(events_latest(raw))
+    windows = windows.unionByName(windows.limit(1).withColumn("event_id", F.lit(None).cast("string")))
+    every, counted = event_pageview_alignment(windows, pulls), event_pageview_alignment(windows, pulls, counted=True)
+    expected = null_counts(every, "aligned", ["event_id", "hour_ts"]).collect()
+    assert null_counts(counted, "aligned", ["event_id", "hour_ts"], "copies").collect() == expected
+    assert max(r["failures"] for r in expected) > 0
+    assert counted.count() == every.select("event_id", "hour_ts").distinct().count() < every.count()
