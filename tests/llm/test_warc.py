@@ -49,6 +49,24 @@ def test_pages_come_back(spark, pages, tmp_path, segment):
     assert payloads == {None: "a"} | {str(p): t for t, p in first.items() if p != 40}
 
 
+def test_segments_may_end_in_line_breaks(spark, tmp_path):
+    # Of so many lengths, some segments and the last record of a file end in one or more line breaks.
+    rows = [(n, "u", "a" * n + "\r\n" * (n % 7)) for n in range(150)]
+    found = read_back(spark, rows, str(tmp_path / "archives"), segment=64)
+    assert {r["page"]: bytes(r["payload"]).decode() for r in found} == {str(n): text for n, _, text in rows}
+    assert all(r["intact"] for r in found)
+
+
+@pytest.mark.parametrize("segment", [64, 1 << 15])
+def test_pages_without_payloads_are_the_same(spark, pages, tmp_path, segment):
+    rows = [p for p in pages if len(p[2] or "") < 1_000]
+    folder = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder, segment=segment)
+    whole, brief = (warc.read_archives(spark, folder, payloads=p).drop("payload") for p in (True, False))
+    assert brief.columns == whole.columns
+    assert sorted(map(str, brief.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_missing_segments_are_noticed(spark, tmp_path):
     text = "some text " * 20_000
     parts = list(warc.page_records(1, "u", text.encode(), None, "2024-01-01T00:00:00Z"))
