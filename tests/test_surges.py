@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from statistics import fmean, median, stdev
 
 import pytest
@@ -14,7 +15,8 @@ from tests.compare import normalise
 from tremorlens.jobs import attention, feeds
 from tremorlens.operators import attention as att
 from tremorlens.operators.attribution import attributed_hours
-from tremorlens.operators.places import local_articles, scoped_hours
+from tremorlens.operators.events import event_windows
+from tremorlens.operators.places import local_articles, nearby_hours, scoped_hours, tied_hours
 from tremorlens.operators.series import reconciled_hours
 from tremorlens.operators.surges import title_surges
 
@@ -96,6 +98,23 @@ def test_local_and_global_views_add_up(spark, sf01):
     assert normalise(hours.filter("scope = 'local'").drop("scope").collect()) == normalise(plain.collect())
 
 
+@pytest.mark.parametrize("radius", [100, 2_500])
+def test_views_near_quakes_are_summed_before_they_are_shuffled(spark, radius):
+    draw = random.Random(radius)
+    spot = lambda: (draw.uniform(-1, 1), (draw.uniform(179, 181) + 180) % 360 - 180)
+    events = spark.createDataFrame([(f"e{i}", *spot(), START + draw.randrange(300) * HOUR / 2) for i in range(40)] + [("none", None, 0.0, START)], "event_id string, latitude double, longitude double, event_time timestamp")
+    places = spark.createDataFrame([("en", f"a{i % 30}", *spot()) for i in range(45)] + [("en", "a0", 0.0, None)], "project string, article string, latitude double, longitude double")
+    views = [("en", f"a{i}", START + h * HOUR, draw.choice([None, 1, 5, 9])) for i in range(32) for h in range(-80, 240, 3)]
+    rows = spark.createDataFrame(views, "project string, article string, hour_ts timestamp, views bigint")
+    windows = event_windows(events.selectExpr("*", "1D as magnitude", "1D as depth_km"))
+    found = nearby_hours(events, windows, rows, places, radius)
+    local = local_articles(events, places, radius)
+    assert normalise(found.collect()) == normalise(tied_hours(windows, rows, local).collect())
+    # One task has all articles around a quake, so it sends one row for each quake and hour, not one for each article.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin\S* \[_cube#\d+, _part#", plan)
+
+
 def test_refill_plan_requests_every_hole_once(spark, tmp_path):
     watched = [(1, "en", "A/b"), (2, "en", "A/b"), (3, "en", "never"), (4, "en", "full"), (5, "de", "A/b")]
     pulls = [("en", "A/b", h, "user", "all-access") for h in (2, 3, 3, 7)] + [("en", "full", h, "user", "all-access") for h in range(10)]
